@@ -23,36 +23,38 @@ from ripplet.sources.tables import read_table, stream_table
 from ripplet.streaming import runner, state
 
 EVENTS = "guid_events"
-EVENT_SCHEMA = ("guid string, event_time timestamp, received_at timestamp, kind string, "
-                "payload string")
 EVENT_COLUMNS = ["guid", "event_time", "received_at", "kind", "payload"]
 
 
+def _dedup(spark: SparkSession, stream: DataFrame, keys: list[str], job: str,
+           run_id: str | None) -> DataFrame:
+    folder = run_folder(spark, job, run_id)
+    out = BatchTable(f"{folder}/out")
+    updates = state.first_arrivals(stream, keys, "received_at", EVENT_COLUMNS)
+    runner.run_batches(updates, lambda df, bid: out.write(state.new_first_rows(df, EVENT_COLUMNS), bid),
+                       f"{folder}/checkpoint", output_mode="update")
+    rows = out.rows(spark)
+    # Guard: should two batches ever share a timestamp, a key could be emitted twice.
+    firsts = rows.groupBy(*keys).agg(F.min_by(
+        F.struct(*EVENT_COLUMNS), state.arrival_order("received_at", EVENT_COLUMNS)).alias("r"))
+    return firsts.select(*[F.col("r")[c].alias(c) for c in EVENT_COLUMNS])
+
+
 def guid_dedup(spark: SparkSession, tables: str, run_id: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per guid: its first arrival (earliest received_at); later rows dropped."""
-    folder = run_folder(spark, "guid_dedup", run_id)
-    out = BatchTable(f"{folder}/out")
     stream = stream_table(spark, tables, EVENTS, max_files_per_trigger=max_files_per_trigger)
-    firsts = state.first_arrival(stream.select(*EVENT_COLUMNS), ["guid"], "received_at",
-                                 EVENT_SCHEMA)
-    runner.run_batches(firsts, out, f"{folder}/checkpoint")
-    return out.rows(spark)
+    return _dedup(spark, stream.select(*EVENT_COLUMNS), ["guid"], "guid_dedup", run_id)
 
 
 def guid_time_dedup_watermark(spark: SparkSession, tables: str, run_id: str | None = None,
                               max_files_per_trigger: int | None = None,
                               watermark: str = "10 seconds") -> DataFrame:
     """First arrival of every distinct (guid, event_time); keys are forgotten once the event-time
-    watermark passes them and later rows behind the watermark are dropped as late."""
-    folder = run_folder(spark, "guid_time_dedup_watermark", run_id)
-    out = BatchTable(f"{folder}/out")
+    watermark passes them and rows behind the watermark are dropped as late."""
     stream = (stream_table(spark, tables, EVENTS, max_files_per_trigger=max_files_per_trigger)
               .select(*EVENT_COLUMNS).withWatermark("event_time", watermark))
-    firsts = state.first_arrival(stream, ["guid", "event_time"], "received_at", EVENT_SCHEMA,
-                                 event_time="event_time")
-    runner.run_batches(firsts, out, f"{folder}/checkpoint")
-    return out.rows(spark)
+    return _dedup(spark, stream, ["guid", "event_time"], "guid_time_dedup_watermark", run_id)
 
 
 # --------------------------------------------------------------------------------------------
@@ -151,12 +153,16 @@ def summarize_log_file(spark: SparkSession, path: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the jobs above over whole tables, all input in one batch.
 GUID_DEDUP_SQL = """
 SELECT guid, event_time, received_at, kind, payload FROM (
-  SELECT *, row_number() OVER (PARTITION BY guid ORDER BY received_at) AS n FROM guid_events)
+  SELECT *, row_number() OVER (PARTITION BY guid ORDER BY received_at, guid, event_time NULLS FIRST,
+                                            kind NULLS FIRST, payload NULLS FIRST) AS n
+  FROM guid_events)
 WHERE n = 1"""
 
 GUID_TIME_DEDUP_ONE_BATCH_SQL = """
 SELECT guid, event_time, received_at, kind, payload FROM (
-  SELECT *, row_number() OVER (PARTITION BY guid, event_time ORDER BY received_at) AS n
+  SELECT *, row_number() OVER (PARTITION BY guid, event_time ORDER BY received_at, guid,
+                                            event_time NULLS FIRST, kind NULLS FIRST,
+                                            payload NULLS FIRST) AS n
   FROM guid_events)
 WHERE n = 1"""
 

@@ -1,11 +1,11 @@
 """Keyed state kept by Structured Streaming's state store.
 
 ``running_total_per_occurrence`` emits, for every input row, the running count of its key so
-far (seeded from an initial-state table); ``first_arrival`` keeps one row per key, the earliest
-to arrive, and forgets keys once an event-time watermark passes them (when asked to).
+far (seeded from an initial-state table); it runs as Arrow-batched Python per key and
+micro-batch on the state store, its per-key work bounded by the rows one micro-batch brings.
 
-Both run as Arrow-batched Python per key and micro-batch, on the state store; the per-key work
-is small and bounded by the rows one micro-batch brings for that key.
+``first_arrivals`` keeps one row per key, the earliest to arrive, as a native aggregation
+(no Python), and forgets keys once an event-time watermark passes them when there is one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ripplet.session import ship_package
@@ -84,42 +83,29 @@ def running_total_per_occurrence(stream: DataFrame, key: str, order: Sequence[st
         timeMode="None", initialState=initial)
 
 
-def first_arrival(stream: DataFrame, keys: Sequence[str], arrival: str, out_schema: str,
-                  event_time: str | None = None) -> DataFrame:
-    """One row per key: the first of its rows to arrive (smallest ``arrival``), later ones dropped.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], arrival: str,
+                   columns: Sequence[str]) -> DataFrame:
+    """Per key, the first row to arrive (smallest ``arrival``), as a native streaming aggregate.
 
-    Without ``event_time`` a key is remembered forever. With it (the stream must carry a
-    watermark on that column) a key's state is released once the watermark passes its
-    event time, and rows already behind the watermark are dropped as late, so a released key
-    never comes back.
+    Run it in update mode. Each micro-batch emits the keys it touched with their first row
+    (``first``) plus ``_new``: true only for keys first seen in this batch. Every row is stamped
+    with its micro-batch's timestamp (constant within a batch and kept on replay), and a key
+    is new exactly when the earliest and latest stamps it has seen are equal. The state is one
+    aggregation buffer per key in the state store; with a watermark on a key column (event
+    time) Spark drops keys behind it and rows that arrive behind it.
     """
-    ship_package(stream.sparkSession)
-    keys = list(keys)
-    cols = [f.strip().split()[0] for f in out_schema.split(",")]
-    # Epoch numbers computed in Spark, so Python never depends on the session time zone.
-    stream = stream.withColumn("_arrival_us", F.unix_micros(F.col(arrival).cast("timestamp")))
-    if event_time is not None:
-        stream = stream.withColumn("_event_ms", F.unix_millis(F.col(event_time).cast("timestamp")))
-
-    def keep_first(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        if event_time is not None:
-            wm = state.getCurrentWatermarkMs()
-            ts = batch["_event_ms"].iloc[0]
-            ts_ms = None if pd.isna(ts) else int(ts)
-            if ts_ms is not None and wm > 0 and ts_ms < wm:
-                return  # behind the watermark: late, its state may already be gone
-            if ts_ms is not None:
-                state.setTimeoutTimestamp(max(ts_ms, wm) + 1)
-        first = batch.sort_values("_arrival_us", kind="stable").head(1)
-        state.update((True,))
-        yield first[cols]
-
-    timeout = GroupStateTimeout.EventTimeTimeout if event_time else GroupStateTimeout.NoTimeout
-    return stream.groupBy(*keys).applyInPandasWithState(
-        keep_first, out_schema, "seen boolean", "append", timeout)
+    stamped = stream.withColumn("_batch_ts", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(
+        F.min_by(F.struct(*columns), arrival_order(arrival, columns)).alias("first"),
+        (F.min("_batch_ts") == F.max("_batch_ts")).alias("_new"))
+
+
+def arrival_order(arrival: str, columns: Sequence[str]):
+    """Order of arrival; rows that arrived at the same instant are ranked by their other
+    columns (nulls first), so the kept row does not depend on partitioning."""
+    return F.struct(arrival, *[c for c in columns if c != arrival])
+
+
+def new_first_rows(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From a batch of ``first_arrivals`` updates, the first rows of keys new in that batch."""
+    return updates.where("_new").select(*[F.col("first")[c].alias(c) for c in columns])
