@@ -89,7 +89,13 @@ def user_filtered_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def user_split_words(spark: SparkSession, tables: str) -> DataFrame:
-    """``msg_id, word`` for every word, produced by a user table function called from SQL."""
+    """``msg_id, word`` for every word, produced by a user function that returns the words of a
+    body (several rows per input row), applied batch by batch over Arrow."""
+    return udx.flat_map_rows(_lines(spark, tables), udx.java_split, "msg_id", "body", "word")
+
+
+def user_split_words_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """The same through the ``split_words`` table function in a SQL lateral join."""
     return udx.split_words_lateral(spark, _lines(spark, tables))
 
 

@@ -15,6 +15,7 @@ CASES = [
     (tj.blacklist_occurrences, tj.BLACKLIST_OCCURRENCES_SQL, False),
     (tj.user_filtered_lines, tj.USER_FILTERED_LINES_SQL, False),
     (tj.user_split_words, tj.USER_SPLIT_WORDS_SQL, False),
+    (tj.user_split_words_sql, tj.USER_SPLIT_WORDS_SQL, False),
 ]
 
 
