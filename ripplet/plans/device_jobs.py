@@ -152,6 +152,17 @@ def device_type_count_snapshots(spark: SparkSession, tables: str, run_id: str |
     return snapshots.latest_snapshot(spark)
 
 
+def device_alert_readings(spark: SparkSession, tables: str, run_id: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings whose signal is above the alert level of their type in the catalog (types
+    without an alert level, null and NaN signals never alert)."""
+    catalog = _catalog(spark, tables).select("device_type", "alert_level")
+    alerts = (_readings(spark, tables, max_files_per_trigger).join(catalog, "device_type", "inner")
+              .where((F.col("signal") > F.col("alert_level")) & ~F.isnan("signal"))
+              .select("device", "device_type", "signal", "received_at", "alert_level"))
+    return _append(spark, "device_alert_readings", alerts, run_id)
+
+
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
@@ -260,3 +271,8 @@ DEVICE_ROWS_SQL = "SELECT device, device_type, signal, reading_date, received_at
 OBSERVED_SIGNAL_SUM_SQL = """
 SELECT count(*) AS rows_written, sum(signal) FILTER (WHERE NOT isnan(signal)) AS signal_sum
 FROM device_readings"""
+
+DEVICE_ALERT_READINGS_SQL = """
+SELECT r.device, r.device_type, r.signal, r.received_at, t.alert_level
+FROM device_readings r JOIN device_types t ON r.device_type = t.device_type
+WHERE r.signal > t.alert_level AND NOT isnan(r.signal)"""

@@ -18,6 +18,7 @@ CASES = [
     (dj.device_stream_file_sinks, dj.DEVICE_ROWS_SQL),
     (dj.observed_signal_sum, dj.OBSERVED_SIGNAL_SUM_SQL),
     (dj.device_partition_writer, dj.DEVICE_ROWS_SQL),
+    (dj.device_alert_readings, dj.DEVICE_ALERT_READINGS_SQL),
 ]
 
 
