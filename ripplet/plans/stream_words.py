@@ -237,12 +237,21 @@ def triggered_word_count(spark: SparkSession, tables: str, run_id: str | None =
     return result
 
 
-def continuous_lines(stream: DataFrame, checkpoint: str, sink: str = "console"):
-    """Start a row-wise (no aggregate) query under the continuous trigger, checkpointing every
-    second. Continuous processing accepts projections and filters only, and sources such as
-    ``rate`` or Kafka; the caller stops the returned query."""
+def line_word_counts(lines: DataFrame, text_col: str = "body") -> DataFrame:
+    """Row-wise (no aggregate, no explode): each line with its number of words. This shape is
+    what continuous processing accepts."""
+    return lines.select(text_col, F.size(words.split_words(text_col)).alias("words"))
+
+
+def start_continuous(stream: DataFrame, checkpoint: str, sink: str = "memory",
+                     query_name: str | None = None):
+    """Start a row-wise query under the continuous trigger, checkpointing every second.
+    Continuous processing takes projections and filters only, from sources such as ``rate``
+    or Kafka, into sinks such as memory, console or Kafka; the caller stops the query. Each
+    source partition holds a core for the life of the query, so size the source's partitions
+    below the cores available."""
     writer = stream.writeStream.format(sink).outputMode("append")
-    return runner.start(writer, checkpoint, "continuous 1 second")
+    return runner.start(writer, checkpoint, "continuous 1 second", query_name)
 
 
 def word_counts_memory_table(spark: SparkSession, tables: str, run_id: str | None = None,

@@ -133,3 +133,21 @@ def test_dedup_keeps_first_arrival_across_batches(spark):
     assert sorted((r[0], r[2].second) for r in once) == [("g1", 1), ("g2", 1), ("g3", 10)]
     by_time = rows_of(event_jobs.guid_time_dedup_watermark(spark, folder, max_files_per_trigger=1))
     assert sorted((r[0], r[2].second) for r in by_time) == [("g1", 1), ("g1", 1), ("g2", 1)]
+
+
+def test_row_wise_query_runs_under_the_continuous_trigger(spark):
+    import time
+
+    rate = spark.readStream.format("rate").option("rowsPerSecond", "50").option("numPartitions", "1").load()
+    lines = rate.select(F.concat(F.lit("w "), F.col("value").cast("string"), F.lit(" ")).alias("body"))
+    query = stream_words.start_continuous(stream_words.line_word_counts(lines),
+                                          run_folder(spark, "test_continuous"),
+                                          query_name="continuous_word_counts")
+    try:
+        deadline = time.time() + 30
+        while time.time() < deadline and spark.sql("SELECT * FROM continuous_word_counts").count() == 0:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    rows = spark.sql("SELECT DISTINCT words FROM continuous_word_counts").collect()
+    assert [r.words for r in rows] == [2]
