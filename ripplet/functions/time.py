@@ -59,3 +59,13 @@ def first_load_seeing(ts: str | Column, start: str | Column, hour_utc: int) -> C
     is already there, else the next daily load at or after it."""
     s = _col(start).cast("timestamp")
     return F.when(_col(ts) <= s, s).otherwise(earliest_daily_at_or_after(ts, hour_utc))
+
+
+def time_parts(ts: str | Column) -> list[Column]:
+    """``hour`` (0 to 23), ``minute`` and ``second`` of a timestamp on the UTC clock, whatever
+    the session time zone is."""
+    in_day = F.pmod(micros(ts), F.lit(MICROS_PER_DAY))
+    second_us = F.lit(MICROS_PER_SECOND)
+    return [F.floor(in_day / (second_us * 3600)).cast("int").alias("hour"),
+            F.floor(F.pmod(in_day, second_us * 3600) / (second_us * 60)).cast("int").alias("minute"),
+            F.floor(F.pmod(in_day, second_us * 60) / second_us).cast("int").alias("second")]

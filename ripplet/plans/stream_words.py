@@ -128,6 +128,16 @@ def _per_batch_partials(spark: SparkSession, tables: str, job: str, partial: Cal
     return ticks.sum_partials(table.rows(spark), keys, ["total"])
 
 
+def tick_word_count(spark: SparkSession, tables: str, run_id: str | None = None,
+                    max_files_per_trigger: int | None = None, tick_seconds: float = 1.0) -> DataFrame:
+    """Per arrival tick, the count of every word in it; counts reset every tick."""
+    def partial(batch: DataFrame) -> DataFrame:
+        lines = ticks.with_tick(batch.select("received_at", "body"), "received_at", tick_seconds)
+        return words.count_by(words.word_occurrences(lines, keep=["tick_end"]), "tick_end", "word")
+    return _per_batch_partials(spark, tables, "tick_word_count", partial, ["tick_end", "word"],
+                               run_id, max_files_per_trigger)
+
+
 def tick_line_count(spark: SparkSession, tables: str, run_id: str | None = None,
                     max_files_per_trigger: int | None = None, tick_seconds: float = 1.0) -> DataFrame:
     """Per one-second arrival tick, how often each exact line occurs."""

@@ -9,6 +9,7 @@ CASES = [
     (sw.blacklist_word_count, sw.BLACKLIST_WORD_COUNT_SQL),
     (sw.dropped_word_total, sw.DROPPED_WORD_TOTAL_SQL),
     (sw.tick_line_count, sw.TICK_LINE_COUNT_SQL),
+    (sw.tick_word_count, sw.BATCH_SQL_WORD_TOTALS_SQL),
     (sw.batch_sql_word_totals, sw.BATCH_SQL_WORD_TOTALS_SQL),
     (sw.trailing_window_word_totals, sw.TRAILING_WINDOW_WORD_TOTALS_SQL),
     (sw.hourly_word_state_snapshot, sw.HOURLY_WORD_STATE_SNAPSHOT_SQL),
@@ -25,3 +26,17 @@ CASES = [
 def test_stream_job_matches_reference_sql(spark, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(rows_of(job(spark, folder)), sql_rows(duck(folder), sql))
+
+
+def test_time_parts_use_the_utc_clock(spark):
+    import datetime as dt
+
+    from ripplet.functions.time import time_parts
+    # A made-up instant, 16:05:09 UTC, read in a session set to another zone.
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        when = dt.datetime(2024, 3, 7, 16, 5, 9, 999, tzinfo=dt.timezone.utc)
+        row = spark.createDataFrame([(when,)], "ts timestamp").select(*time_parts("ts")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == (16, 5, 9)
