@@ -65,7 +65,7 @@ def time_parts(ts: str | Column) -> list[Column]:
     """``hour`` (0 to 23), ``minute`` and ``second`` of a timestamp on the UTC clock, whatever
     the session time zone is."""
     in_day = F.pmod(micros(ts), F.lit(MICROS_PER_DAY))
-    second_us = F.lit(MICROS_PER_SECOND)
-    return [F.floor(in_day / (second_us * 3600)).cast("int").alias("hour"),
-            F.floor(F.pmod(in_day, second_us * 3600) / (second_us * 60)).cast("int").alias("minute"),
-            F.floor(F.pmod(in_day, second_us * 60) / second_us).cast("int").alias("second")]
+    hour_us, minute_us = F.lit(3600 * MICROS_PER_SECOND), F.lit(60 * MICROS_PER_SECOND)
+    return [F.floor(in_day / hour_us).cast("int").alias("hour"),
+            F.floor(F.pmod(in_day, hour_us) / minute_us).cast("int").alias("minute"),
+            F.floor(F.pmod(in_day, minute_us) / F.lit(MICROS_PER_SECOND)).cast("int").alias("second")]
