@@ -58,7 +58,10 @@ class BlacklistWordCount:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         blacklist = words.blacklist_table(spark, self.blacklist_words)
-        lines = ticks.with_tick(batch.select("received_at", "body"), "received_at", self.tick_seconds)
+        # The batch feeds two outputs; keep its lines so the source is read once.
+        lines = ticks.with_tick(batch.select("received_at", "body"), "received_at",
+                                self.tick_seconds).select("tick_end", "body").persist(
+            StorageLevel.MEMORY_AND_DISK)
         per_word = words.count_by(words.word_occurrences(lines, keep=["tick_end"]),
                                   "tick_end", "word").persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -74,6 +77,7 @@ class BlacklistWordCount:
             self.log_table.write(summary, batch_id)
         finally:
             per_word.unpersist()
+            lines.unpersist()
 
     def run(self, trigger: str = "available_now") -> BlacklistWordCount:
         stream = _stream(self.spark, self.tables, self.max_files_per_trigger)
@@ -190,10 +194,14 @@ def hourly_word_state_snapshot(spark: SparkSession, tables: str, run_id: str | N
     line_ticks = BatchTable(f"{folder}/line_ticks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = ticks.with_tick(batch.select("received_at", "body"), "received_at", tick_seconds)
-        counts.write(words.count_by(words.word_occurrences(lines, keep=["tick_end"]),
-                                    "tick_end", "word"), batch_id)
-        line_ticks.write(words.count_by(lines, "tick_end", name="lines"), batch_id)
+        lines = ticks.with_tick(batch.select("received_at", "body"), "received_at", tick_seconds
+                                ).select("tick_end", "body").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts.write(words.count_by(words.word_occurrences(lines, keep=["tick_end"]),
+                                        "tick_end", "word"), batch_id)
+            line_ticks.write(words.count_by(lines, "tick_end", name="lines"), batch_id)
+        finally:
+            lines.unpersist()
 
     runner.run_batches(_stream(spark, tables, max_files_per_trigger), handle,
                        f"{folder}/checkpoint")
