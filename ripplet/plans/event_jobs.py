@@ -31,8 +31,10 @@ def _dedup(spark: SparkSession, stream: DataFrame, keys: list[str], job: str,
     folder = run_folder(spark, job, run_id)
     out = BatchTable(f"{folder}/out")
     updates = state.first_arrivals(stream, keys, "received_at", EVENT_COLUMNS)
-    runner.run_batches(updates, lambda df, bid: out.write(state.new_first_rows(df, EVENT_COLUMNS), bid),
-                       f"{folder}/checkpoint", output_mode="update")
+    with state.rocksdb_state(spark):  # keys are kept for as long as the watermark allows
+        runner.run_batches(updates,
+                           lambda df, bid: out.write(state.new_first_rows(df, EVENT_COLUMNS), bid),
+                           f"{folder}/checkpoint", output_mode="update")
     rows = out.rows(spark)
     # Guard: should two batches ever share a timestamp, a key could be emitted twice.
     firsts = rows.groupBy(*keys).agg(F.min_by(

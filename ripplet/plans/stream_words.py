@@ -343,8 +343,8 @@ def stateful_word_totals(spark: SparkSession, tables: str, run_id: str | None =
     totals = state.running_total_per_occurrence(
         occ, "word", ["arrival_us", "msg_id", "position"],
         "msg_id long, position int, word string, total long", seed=seed_df)
-    state.use_rocksdb_state(spark)
-    runner.run_batches(totals, out, f"{folder}/checkpoint")
+    with state.rocksdb_state(spark):
+        runner.run_batches(totals, out, f"{folder}/checkpoint")
     return out.rows(spark)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,10 +29,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed-state operators here run on the RocksDB state store (it spills to local disk and
-    checkpoints incrementally). The provider is fixed per query at its first start."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start the queries inside this block on the RocksDB state store, which keeps large or
+    long-lived keyed state on local disk and checkpoints it incrementally. The provider is
+    recorded in each query's checkpoint at its first start; the session setting is restored
+    afterwards so other queries keep theirs."""
+    before = spark.conf.get(PROVIDER_CONF, None)
+    spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_CONF)
+        else:
+            spark.conf.set(PROVIDER_CONF, before)
 
 
 class RunningCountProcessor(StatefulProcessor):
