@@ -235,7 +235,7 @@ def last_message_counts(messages: DataFrame) -> DataFrame:
                                                      "count").alias("count"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the final results of
+# The final results of the jobs above stated as SQL (DuckDB dialect, tables as views), for
 # the jobs above; the test suite compares each job with its statement.
 DEVICE_SIGNAL_FILTER_SQL = "SELECT device FROM device_readings WHERE signal > 10 AND NOT isnan(signal)"
 

@@ -152,7 +152,7 @@ def summarize_log_file(spark: SparkSession, path: str) -> DataFrame:
     return summarize_progress(events)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above over whole tables, all input in one batch.
+# The results of the jobs above over whole tables, all input in one batch, as SQL (DuckDB).
 GUID_DEDUP_SQL = """
 SELECT guid, event_time, received_at, kind, payload FROM (
   SELECT *, row_number() OVER (PARTITION BY guid ORDER BY received_at, guid, event_time NULLS FIRST,

@@ -392,7 +392,7 @@ def watermarked_word_windows(spark: SparkSession, tables: str, run_id: str | Non
 
 
 # --------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables as views under their names) for the final results of
+# The final results of the jobs above stated as SQL (DuckDB dialect, tables as views), for
 # the jobs above over the whole input; the test suite compares each job with its statement.
 
 _TICK_WORDS_SQL = """

@@ -99,8 +99,8 @@ def user_split_words_sql(spark: SparkSession, tables: str) -> DataFrame:
     return udx.split_words_lateral(spark, _lines(spark, tables))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
-# the jobs above return; the test suite compares each job with its statement.
+# What the jobs above return, stated as SQL (DuckDB dialect, tables registered as views under
+# their names); the test suite compares each job with its statement.
 _WORDS_SQL = """
   SELECT unnest(CASE WHEN body = '' THEN ['']
                      WHEN rtrim(body, ' ') = '' THEN []::VARCHAR[]

@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_in_one_batch(spark, job, sql):
+def test_matches_result_sql_in_one_batch(spark, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(rows_of(job(spark, folder)), sql_rows(duck(folder), sql))
 

@@ -28,7 +28,7 @@ def odd():
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_device_job_matches_reference_sql(spark, odd, job, sql):
+def test_device_job_matches_result_sql(spark, odd, job, sql):
     assert_same(rows_of(job(spark, odd)), sql_rows(duck(odd), sql))
 
 

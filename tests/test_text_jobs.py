@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, ordered, scale):
+def test_matches_result_sql(spark, job, sql, ordered, scale):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(rows_of(job(spark, folder)), sql_rows(duck(folder), sql), ordered=ordered)
