@@ -235,8 +235,8 @@ def last_message_counts(messages: DataFrame) -> DataFrame:
                                                      "count").alias("count"))
 
 
-# The final results of the jobs above stated as SQL (DuckDB dialect, tables as views), for
-# the jobs above; the test suite compares each job with its statement.
+# The final results of the jobs above over the whole input, stated as SQL (DuckDB dialect,
+# tables as views); the test suite compares each job with its statement.
 DEVICE_SIGNAL_FILTER_SQL = "SELECT device FROM device_readings WHERE signal > 10 AND NOT isnan(signal)"
 
 DEVICE_TYPE_RUNNING_COUNT_SQL = """

@@ -392,8 +392,8 @@ def watermarked_word_windows(spark: SparkSession, tables: str, run_id: str | Non
 
 
 # --------------------------------------------------------------------------------------------
-# The final results of the jobs above stated as SQL (DuckDB dialect, tables as views), for
-# the jobs above over the whole input; the test suite compares each job with its statement.
+# The final results of the jobs above over the whole input, stated as SQL (DuckDB dialect,
+# tables as views); the test suite compares each job with its statement.
 
 _TICK_WORDS_SQL = """
   SELECT make_timestamp((epoch_us(received_at) // {step} + 1) * {step}) AS tick_end,
