@@ -14,6 +14,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +68,24 @@ class RunningCountProcessor(StatefulProcessor):
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         seeded = int(initialState[self.out].astype("int64").sum())
-        before = self.count.get()[0] if self.count.exists() else 0
+        current = self.count.get()
+        before = current[0] if current else 0
         self.count.update((before + seeded,))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(self.order, kind="stable", ignore_index=True)
-        before = self.count.get()[0] if self.count.exists() else 0
-        batch[self.out] = before + pd.RangeIndex(1, len(batch) + 1).to_numpy(dtype="int64")
-        self.count.update((int(batch[self.out].iloc[-1]),))
-        yield batch[self.out_cols]
+        chunks = list(rows)
+        batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        n = len(batch)
+        current = self.count.get()  # None for a key not seen before
+        before = current[0] if current else 0
+        if n > 1:
+            # lexsort takes the last key as the primary one
+            order = np.lexsort([batch[c].to_numpy() for c in reversed(self.order)])
+            batch = batch.iloc[order]
+        out = {c: batch[c].to_numpy() for c in self.out_cols if c != self.out}
+        out[self.out] = np.arange(before + 1, before + n + 1, dtype="int64")
+        self.count.update((before + n,))
+        yield pd.DataFrame(out, columns=self.out_cols)
 
     def close(self) -> None:
         pass
