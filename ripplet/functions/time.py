@@ -28,13 +28,6 @@ def tick_end(ts: str | Column, seconds: float) -> Column:
     return F.timestamp_micros(m - F.pmod(m, step) + step)
 
 
-def tick_floor(ts: str | Column, seconds: float) -> Column:
-    """Start of the epoch-aligned tick that holds ``ts``."""
-    step = F.lit(int(round(seconds * MICROS_PER_SECOND)))
-    m = micros(ts)
-    return F.timestamp_micros(m - F.pmod(m, step))
-
-
 def latest_daily_at_or_before(ts: str | Column, hour_utc: int) -> Column:
     """The latest ``hour_utc``:00 UTC at or before ``ts``."""
     m = micros(ts)

@@ -44,12 +44,3 @@ def stream_table(spark: SparkSession, folder: str, name: str, *,
     if os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
-
-
-def stream_folder(spark: SparkSession, path: str, schema: StructType, *,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream, files picked up in arrival order."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplet.functions.time import tick_end
-from ripplet.sinks.batch_table import BatchTable
 
 
 def with_tick(df: DataFrame, ts: str, seconds: float, name: str = "tick_end") -> DataFrame:
@@ -49,7 +48,3 @@ def densify(spark: SparkSession, per_tick: DataFrame, seconds: float, fill: dict
         return per_tick
     ticks = tick_range(spark, lo, hi, seconds, name)
     return ticks.join(per_tick, name, "left").fillna(fill)
-
-
-def partial_table(path: str) -> BatchTable:
-    return BatchTable(path)

@@ -1,7 +1,6 @@
 """Streaming behaviour on small replays: batch boundaries, restarts, watermarks, state."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 

@@ -49,3 +49,13 @@ def test_kept_plus_dropped_equals_all_words(spark, tables):
 def test_blacklist_join_is_broadcast(spark, tables):
     plan = tj.blacklisted_word_totals(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_lengths_in_code_points_and_utf16_units(spark):
+    from pyspark.sql import functions as F
+
+    from ripplet.functions.text import utf16_length
+    # Made-up text with a character outside the Basic Multilingual Plane.
+    df = spark.createDataFrame([("a\U0001F600b",)], "t string")
+    row = df.select(F.length("t"), utf16_length("t")).first()
+    assert tuple(row) == (3, 4)
