@@ -150,3 +150,29 @@ def test_row_wise_query_runs_under_the_continuous_trigger(spark):
         query.stop()
     rows = spark.sql("SELECT DISTINCT words FROM continuous_word_counts").collect()
     assert [r.words for r in rows] == [2]
+
+
+def test_dedup_state_survives_a_restart(spark):
+    folder = new_tables_folder(spark)
+    schema = "guid string, event_time timestamp, received_at timestamp, kind string, payload string"
+    add_batch(spark, folder, "guid_events", [("g1", at(0), at(1), "open", None)], schema)
+    run = run_id_of(spark)
+    assert len(rows_of(event_jobs.guid_dedup(spark, folder, run))) == 1
+    add_batch(spark, folder, "guid_events", [("g1", at(0), at(5), "open", "resent"),
+                                             ("g2", at(3), at(6), "view", None)], schema)
+    again = rows_of(event_jobs.guid_dedup(spark, folder, run))
+    assert sorted((r[0], r[4]) for r in again) == [("g1", None), ("g2", None)]
+
+
+def test_screen_resumes_with_the_same_stream_start(spark):
+    from ripplet.plans import lookup_jobs
+    folder = new_tables_folder(spark)
+    keywords = spark.createDataFrame([("3", "w", clock(0, 0))], "id string, name string, added_at timestamp")
+    add_batch(spark, folder, "sms_lines", [(1, dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc), dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc), "s", "3", "w")], SMS)
+    run = run_id_of(spark)
+    first = rows_of(lookup_jobs.spam_keyword_screen(spark, folder, lambda: keywords, run))
+    add_batch(spark, folder, "sms_lines", [(2, dt.datetime(2024, 1, 2, 10, tzinfo=dt.timezone.utc), dt.datetime(2024, 1, 2, 10, tzinfo=dt.timezone.utc), "s", "3", "w w")], SMS)
+    both = rows_of(lookup_jobs.spam_keyword_screen(spark, folder, lambda: keywords, run))
+    start = dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc).replace(tzinfo=None)
+    assert first == [(1, "3", "w", 1, start)]
+    assert_same(both, [(1, "3", "w", 1, start), (2, "3", "w", 2, dt.datetime(2024, 1, 1, 16))])
