@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ripplet.session import local_path, run_folder, ship_package
 from ripplet.sinks import writers
-from ripplet.sinks.batch_table import BatchTable
+from ripplet.sinks.batch_table import BatchTable, SnapshotTable
 from ripplet.sources.tables import read_table, stream_table, table_schema
 from ripplet.streaming import runner
 
@@ -82,7 +82,7 @@ def device_stream_sql_count(spark: SparkSession, tables: str, run_id: str | None
     _readings(spark, tables, max_files_per_trigger).createOrReplaceTempView(view)
     counted = spark.sql(f"SELECT count(*) AS total FROM {view}")
     folder = run_folder(spark, "device_stream_sql_count", run_id)
-    out = BatchTable(f"{folder}/snapshots")
+    out = SnapshotTable(f"{folder}/snapshots")
     runner.run_batches(counted, out, f"{folder}/checkpoint", output_mode="complete")
     return out.latest_snapshot(spark)
 
@@ -147,7 +147,7 @@ def device_type_count_snapshots(spark: SparkSession, tables: str, run_id: str |
     counts = (_readings(spark, tables, max_files_per_trigger).groupBy("device_type")
               .agg(F.count(F.lit(1)).alias("total")))
     folder = run_folder(spark, "device_type_count_snapshots", run_id)
-    snapshots = BatchTable(f"{folder}/snapshots")
+    snapshots = SnapshotTable(f"{folder}/snapshots")
     runner.run_batches(counts, snapshots, f"{folder}/checkpoint", output_mode="complete")
     return snapshots.latest_snapshot(spark)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ripplet.operators import words
 from ripplet.operators.running import running_total
 from ripplet.session import run_folder
-from ripplet.sinks.batch_table import BatchTable
+from ripplet.sinks.batch_table import BatchTable, SnapshotTable
 from ripplet.sources.tables import stream_table
 from ripplet.streaming import runner, state, ticks
 
@@ -237,7 +237,7 @@ def running_word_count(spark: SparkSession, tables: str, run_id: str | None = No
     """Running word totals; the complete table is written as a snapshot at every trigger and
     the newest snapshot is the result."""
     folder = run_folder(spark, f"running_word_count/{trigger.replace(' ', '_')}", run_id)
-    snapshots = BatchTable(f"{folder}/snapshots")
+    snapshots = SnapshotTable(f"{folder}/snapshots")
     runner.run_batches(_word_counts_stream(spark, tables, max_files_per_trigger), snapshots,
                        f"{folder}/checkpoint", output_mode="complete", trigger=trigger)
     return snapshots.latest_snapshot(spark)
@@ -371,7 +371,7 @@ def event_time_word_windows(spark: SparkSession, tables: str, run_id: str | None
     """Word totals per sliding event-time window, no watermark (late rows always count);
     the complete result table is snapshotted after every batch."""
     folder = run_folder(spark, "event_time_word_windows", run_id)
-    snapshots = BatchTable(f"{folder}/snapshots")
+    snapshots = SnapshotTable(f"{folder}/snapshots")
     counted = _window_counts(_event_words(spark, tables, max_files_per_trigger, None), length, slide)
     runner.run_batches(counted, snapshots, f"{folder}/checkpoint", output_mode="complete")
     return snapshots.latest_snapshot(spark)

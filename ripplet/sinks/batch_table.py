@@ -48,14 +48,16 @@ class BatchTable:
         return StructType(fields + [StructField(BATCH_COL, LongType(), True)])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows with their ``batch_id``."""
-        schema = self._full_schema()
+        """All rows with their ``batch_id``. Without a known schema (a restarted run that had
+        nothing new to write) the schema is read from the files."""
         try:
-            return spark.read.schema(schema).format(self.fmt).load(self.path)
+            if self.schema is None:
+                return spark.read.format(self.fmt).load(self.path)
+            return spark.read.schema(self._full_schema()).format(self.fmt).load(self.path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], self._full_schema())
 
     def rows(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).drop(BATCH_COL)
@@ -79,3 +81,26 @@ class BatchTable:
         latest = df.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
         return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+class SnapshotTable(BatchTable):
+    """A ``BatchTable`` for complete-mode results: every batch writes the whole result table,
+    and a one-row entry per batch in a companion folder records that the batch's snapshot is
+    complete, so the newest snapshot is found even when it holds no rows."""
+
+    def __init__(self, path: str, schema: StructType | None = None, fmt: str = "parquet"):
+        super().__init__(path, schema, fmt)
+        self.written = BatchTable(f"{path}_batches",
+                                  StructType([StructField("rows", LongType(), True)]))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        self.written.write(df.sparkSession.range(1).select(F.lit(0).cast("long").alias("rows")),
+                           batch_id)
+
+    def latest_snapshot(self, spark: SparkSession) -> DataFrame:
+        last = self.written.last_batch(spark)
+        df = self.read(spark)
+        if last is None:
+            return df.where(F.lit(False)).drop(BATCH_COL)
+        return df.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
