@@ -32,6 +32,7 @@ def line(msg_id, when, province, body):
 
 def test_snapshots_are_not_doubled_and_guard_fires(spark):
     folder = new_tables_folder(spark)
+    # Made-up lines and a keyword table that holds the control id from the start.
     add_batch(spark, folder, "sms_lines", [line(1, utc(4, 10), "1", "q"), line(2, utc(5, 10), "1", "p")], SMS)
     add_batch(spark, folder, "spam_keywords", [("1", "q", utc(1, 0)), ("1", "p", utc(1, 0)),
                                                ("2", "r", utc(1, 0)), ("1", None, utc(1, 0))], KW)

@@ -81,6 +81,7 @@ def test_stateful_totals_follow_seed_and_order(spark):
 
 def test_watermark_closes_windows_and_drops_late_rows(spark):
     folder = new_tables_folder(spark)
+    # One made-up word per batch, sent at 12:02, 12:30, 12:03, 12:04 and 14:00.
     for i, (h, m) in enumerate([(12, 2), (12, 30), (12, 3), (12, 4), (14, 0)]):
         add_batch(spark, folder, "sms_lines", [(i, clock(h, m), clock(h, m), "s", "1", "w")], SMS)
     got = rows_of(stream_words.watermarked_word_windows(spark, folder, max_files_per_trigger=1))
@@ -96,6 +97,7 @@ CLK = "click_id long, ad_id string, click_time timestamp, received_at timestamp"
 
 def test_outer_joins_emit_unmatched_rows_once(spark):
     folder = new_tables_folder(spark)
+    # Made-up impressions and clicks: ad1 matched twice, ad2 clicked too late, ad3 too early.
     add_batch(spark, folder, "ad_impressions",
               [(1, "ad1", clock(0, 10), clock(0, 10)), (2, "ad2", clock(0, 10), clock(0, 10)),
                (3, "ad3", clock(0, 10), clock(0, 10))], IMP)
@@ -113,6 +115,7 @@ def test_outer_joins_emit_unmatched_rows_once(spark):
 
 def test_window_join_repeats_pair_at_every_tick(spark):
     folder = new_tables_folder(spark)
+    # One made-up impression at 50 s and one click at 1 s on the same ad.
     add_batch(spark, folder, "ad_impressions", [(1, "x", at(50), at(50))], IMP)
     add_batch(spark, folder, "ad_clicks", [(2, "x", at(1), at(1))], CLK)
     got = rows_of(ad_jobs.ad_window_join(spark, folder, impression_window_s=21, click_window_s=60,
@@ -122,6 +125,7 @@ def test_window_join_repeats_pair_at_every_tick(spark):
 
 def test_dedup_keeps_first_arrival_across_batches(spark):
     folder = new_tables_folder(spark)
+    # Made-up events: a resend, a reused guid at a later time, and a row an hour late.
     schema = "guid string, event_time timestamp, received_at timestamp, kind string, payload string"
     add_batch(spark, folder, "guid_events", [("g1", at(0), at(1), "open", None),
                                              ("g1", at(0), at(2), "open", "again")], schema)
