@@ -163,6 +163,17 @@ def device_alert_readings(spark: SparkSession, tables: str, run_id: str | None =
     return _append(spark, "device_alert_readings", alerts, run_id)
 
 
+def device_daily_signal_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per device type and reading date: readings, real (non-null, non-NaN) signals, their
+    mean, minimum and maximum, and the devices reporting (a batch job over the whole table)."""
+    real = F.when(~F.isnan("signal"), F.col("signal"))
+    return (read_table(spark, tables, READINGS)
+            .groupBy("device_type", "reading_date")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count(real).alias("signals"),
+                 F.avg(real).alias("avg_signal"), F.min(real).alias("min_signal"),
+                 F.max(real).alias("max_signal"), F.count_distinct("device").alias("devices")))
+
+
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
@@ -276,3 +287,12 @@ DEVICE_ALERT_READINGS_SQL = """
 SELECT r.device, r.device_type, r.signal, r.received_at, t.alert_level
 FROM device_readings r JOIN device_types t ON r.device_type = t.device_type
 WHERE r.signal > t.alert_level AND NOT isnan(r.signal)"""
+
+DEVICE_DAILY_SIGNAL_STATS_SQL = """
+SELECT device_type, reading_date, count(*) AS readings,
+       count(signal) FILTER (WHERE NOT isnan(signal)) AS signals,
+       avg(signal) FILTER (WHERE NOT isnan(signal)) AS avg_signal,
+       min(signal) FILTER (WHERE NOT isnan(signal)) AS min_signal,
+       max(signal) FILTER (WHERE NOT isnan(signal)) AS max_signal,
+       count(DISTINCT device) AS devices
+FROM device_readings GROUP BY device_type, reading_date"""

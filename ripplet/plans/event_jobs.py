@@ -59,6 +59,18 @@ def guid_time_dedup_watermark(spark: SparkSession, tables: str, run_id: str | No
     return _dedup(spark, stream, ["guid", "event_time"], "guid_time_dedup_watermark", run_id)
 
 
+def guid_resend_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per event kind: rows, distinct guids, distinct (guid, event_time) events, and the rows
+    that repeat an event already seen (resends and copies) — what deduplication removes."""
+    events = read_table(spark, tables, EVENTS)
+    per_event = events.groupBy("kind", "guid", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    return per_event.groupBy("kind").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count_distinct("guid").alias("guids"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("repeats"))
+
+
 # --------------------------------------------------------------------------------------------
 # Progress log
 
@@ -194,3 +206,9 @@ overall AS (
 SELECT o.id, o.name, o.runs, coalesce(p.batches, 0) AS batches,
        coalesce(p.input_rows, 0)::BIGINT AS input_rows, p.max_trigger_ms, p.last_watermark, o.failed
 FROM overall o LEFT JOIN per_query p USING (id)"""
+
+GUID_RESEND_STATS_SQL = """
+SELECT kind, sum(n)::BIGINT AS rows, count(DISTINCT guid) AS guids, count(*) AS events,
+       sum(n - 1)::BIGINT AS repeats
+FROM (SELECT kind, guid, event_time, count(*) AS n FROM guid_events GROUP BY ALL)
+GROUP BY kind"""

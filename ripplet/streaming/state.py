@@ -27,10 +27,8 @@ from ripplet.session import ship_package
 # (the planner's own Python runner among them), so they travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
@@ -57,8 +55,7 @@ class RunningCountProcessor(StatefulProcessor):
     the state holds the count reached at the end of the previous batch, or the seed.
     """
 
-    def __init__(self, key: str, order: Sequence[str], out_cols: Sequence[str], out: str = "total"):
-        self.key_col = key
+    def __init__(self, order: Sequence[str], out_cols: Sequence[str], out: str = "total"):
         self.order = list(order)
         self.out_cols = list(out_cols)
         self.out = out
@@ -100,7 +97,7 @@ def running_total_per_occurrence(stream: DataFrame, key: str, order: Sequence[st
     """
     ship_package(stream.sparkSession)
     out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
-    processor = RunningCountProcessor(key, order, out_cols)
+    processor = RunningCountProcessor(order, out_cols)
     initial = seed.groupBy(key) if seed is not None else None
     return stream.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=out_schema, outputMode="Append",

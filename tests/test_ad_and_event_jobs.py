@@ -15,6 +15,7 @@ CASES = [
     (event_jobs.guid_dedup, event_jobs.GUID_DEDUP_SQL),
     (event_jobs.guid_time_dedup_watermark, event_jobs.GUID_TIME_DEDUP_ONE_BATCH_SQL),
     (event_jobs.query_progress_summary, event_jobs.QUERY_PROGRESS_SUMMARY_SQL),
+    (event_jobs.guid_resend_stats, event_jobs.GUID_RESEND_STATS_SQL),
 ]
 
 

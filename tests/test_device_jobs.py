@@ -19,6 +19,7 @@ CASES = [
     (dj.observed_signal_sum, dj.OBSERVED_SIGNAL_SUM_SQL),
     (dj.device_partition_writer, dj.DEVICE_ROWS_SQL),
     (dj.device_alert_readings, dj.DEVICE_ALERT_READINGS_SQL),
+    (dj.device_daily_signal_stats, dj.DEVICE_DAILY_SIGNAL_STATS_SQL),
 ]
 
 
