@@ -190,6 +190,7 @@ def device_stream_file_sinks(spark: SparkSession, tables: str, run_id: str | Non
 
 
 def file_sink_contents(spark: SparkSession, tables: str, folder: str, fmt: str) -> DataFrame:
+    """One format's folder of ``device_stream_file_sinks`` read back with the table's types."""
     return writers.read_files(spark, fmt, f"{folder}/{fmt}", table_schema(spark, tables, READINGS))
 
 

@@ -65,19 +65,23 @@ def people_json_declared_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def people_names(spark: SparkSession, root: str) -> DataFrame:
+    """The name of every person record, nulls kept, as written."""
     return people_json_scan(spark, root).select("name")
 
 
 def people_age_plus_one(spark: SparkSession, root: str) -> DataFrame:
+    """Every person record with ``age + 1`` (null stays null)."""
     return people_json_scan(spark, root).select(
         "name", (F.col("age") + 1).alias("age_plus_one"))
 
 
 def people_over(spark: SparkSession, root: str, age: int = 21) -> DataFrame:
+    """Person records strictly older than ``age`` (null ages dropped)."""
     return people_json_scan(spark, root).where(F.col("age") > age)
 
 
 def people_age_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per age; null ages form one group."""
     return people_json_scan(spark, root).groupBy("age").agg(F.count(F.lit(1)).alias("total"))
 
 
@@ -179,4 +183,5 @@ def salary_average_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salary_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """Records, salaries, distinct names, and mean, maximum and minimum salary."""
     return records.salary_aggregates(_salaries(spark, root, "salary_aggregates"))
