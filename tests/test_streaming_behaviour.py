@@ -180,3 +180,28 @@ def test_screen_resumes_with_the_same_stream_start(spark):
     start = dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc).replace(tzinfo=None)
     assert first == [(1, "3", "w", 1, start)]
     assert_same(both, [(1, "3", "w", 1, start), (2, "3", "w", 2, dt.datetime(2024, 1, 1, 16))])
+
+
+def test_batch_failing_after_its_write_is_not_counted_twice(spark):
+    import pytest
+
+    folder = new_tables_folder(spark)
+    add_batch(spark, folder, "sms_lines", [sms(1, 0.5, "a x")], SMS)
+    add_batch(spark, folder, "sms_lines", [sms(2, 1.5, "x b")], SMS)
+    run = run_id_of(spark)
+
+    class FailsOnce(stream_words.BlacklistWordCount):
+        failed = False
+
+        def _handle(self, batch, batch_id):
+            super()._handle(batch, batch_id)
+            if batch_id == 1 and not FailsOnce.failed:
+                FailsOnce.failed = True
+                raise RuntimeError("made-up failure after the batch was written")
+
+    with pytest.raises(Exception):
+        FailsOnce(spark, folder, run, max_files_per_trigger=1).run()
+    job = FailsOnce(spark, folder, run, max_files_per_trigger=1).run()
+    assert_same(rows_of(job.counts()), [(at(1).replace(tzinfo=None), "x", 1),
+                                        (at(2).replace(tzinfo=None), "x", 1)])
+    assert [r[1:] for r in rows_of(job.dropped().orderBy("tick_end"))] == [(1, 1), (1, 2)]
