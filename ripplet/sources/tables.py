@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+MAX_FILES_CONF = "spark.ripplet.stream.maxFilesPerTrigger"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -33,8 +36,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, *,
     """The table ``name`` in ``folder`` as a streaming DataFrame.
 
     A single-file table is streamed through its parent folder with a file-name filter, since
-    the file source only watches folders.
+    the file source only watches folders. Without ``max_files_per_trigger`` the session
+    setting ``spark.ripplet.stream.maxFilesPerTrigger`` applies when present, so a replay of
+    a large table is cut into bounded micro-batches.
     """
+    if max_files_per_trigger is None:
+        configured = spark.conf.get(MAX_FILES_CONF, None)
+        max_files_per_trigger = int(configured) if configured else None
     schema = schema or table_schema(spark, folder, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
