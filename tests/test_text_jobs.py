@@ -59,3 +59,26 @@ def test_lengths_in_code_points_and_utf16_units(spark):
     df = spark.createDataFrame([("a\U0001F600b",)], "t string")
     row = df.select(F.length("t"), utf16_length("t")).first()
     assert tuple(row) == (3, 4)
+
+
+def test_spark_split_equals_the_python_rule_on_generated_lines(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from ripplet.operators.udx import java_split
+    from ripplet.operators.words import word_occurrences
+
+    # Generated lines over spaces, tabs, letters, punctuation and a non-BMP character.
+    alphabet = st.sampled_from([" ", " ", " ", "\t", "a", "b", "A", ",", "é", "\U0001F600"])
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.text(alphabet=alphabet, max_size=12), min_size=20, max_size=80))
+    def check(lines):
+        df = spark.createDataFrame(list(enumerate(lines)), "id int, body string")
+        got = {}
+        for r in word_occurrences(df, keep=["id"], position=True).collect():
+            got.setdefault(r.id, []).append((r.position, r.word))
+        for i, line in enumerate(lines):
+            assert [w for _, w in sorted(got.get(i, []))] == java_split(line), repr(line)
+
+    check()
