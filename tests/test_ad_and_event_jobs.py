@@ -33,3 +33,12 @@ def test_hot_ad_is_cut_into_time_buckets(spark, tables):
     plan = interval_join(imps, clks, "ad_id", "impression_time", "click_time", 0, 3600)
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert "_bucket" in text
+
+
+def test_progress_quarantine_holds_unparsable_lines(spark, odd_tables):
+    from ripplet.session import run_folder
+    run = "progress-quarantine-check"
+    event_jobs.query_progress_summary(spark, odd_tables, run_id=run).count()
+    bad = rows_of(spark.read.parquet(f"{run_folder(spark, 'query_progress_summary', run)}/quarantine"))
+    want = sql_rows(duck(odd_tables), "SELECT DISTINCT value FROM listener_log WHERE NOT json_valid(value)")
+    assert_same(bad, want)

@@ -111,3 +111,14 @@ def test_mergeable_average_does_not_depend_on_partitioning(spark):
     for parts in (1, 3, 16):
         got = sorted(rows_of(Average().apply(df.repartition(parts), "g", "v", "avg")))
         assert got == want
+
+
+def test_ingest_quarantine_holds_every_rejected_line(spark, root):
+    run = "quarantine-check"
+    record_jobs.people_ingest_all_formats(spark, root, run_id=run).count()
+    folder = run_folder(spark, "people_ingest_all_formats", run)
+    rejected = rows_of(spark.read.parquet(f"{folder}/quarantine"))
+    people_lines = sum(len(v) for k, v in FILES.items() if k.startswith("people/"))
+    assert len(rejected) == people_lines - 18
+    assert ("people/typed/t.txt", 3, "x17,Hal") in rejected
+    assert ("people/json/a.json", 4, '{"name": "Cy", "age": ') in rejected
