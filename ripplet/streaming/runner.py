@@ -60,6 +60,10 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: str = "available_now
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 output_mode: str = "append", trigger: str = "available_now",
                 query_name: str | None = None) -> StreamingQuery:
-    """Run ``handle(batch_df, batch_id)`` on every micro-batch of ``stream``."""
+    """Run ``handle(batch_df, batch_id)`` on every micro-batch of ``stream``. A table used
+    directly as the handler learns the stream's schema first, so it reads back (empty) even
+    when no batch ever runs."""
+    if getattr(handle, "schema", False) is None:
+        handle.schema = stream.schema
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return run(writer, checkpoint, trigger, query_name)

@@ -44,3 +44,15 @@ def test_run_folders_live_under_the_checkpoint_root(spark):
     first, again = run_folder(spark, "job", "r1"), run_folder(spark, "job", "r1")
     assert first == again and first.startswith(root)
     assert run_folder(spark, "job") != run_folder(spark, "job")
+
+
+def test_a_stream_with_no_input_reads_back_empty(spark):
+    import os
+
+    from ripplet.plans import device_jobs
+    from ripplet.session import local_path
+    folder = local_path(run_folder(spark, "test_empty_tables"))
+    empty = os.path.join(folder, "device_readings.parquet")
+    (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "device_readings.parquet"))
+     .limit(0).write.parquet(empty))
+    assert device_jobs.device_signal_filter(spark, folder).count() == 0
