@@ -120,3 +120,18 @@ def test_messages_decode_and_encode(spark):
                        ("thermo ", '{"device_type":"thermo ","count":2}')])
     lines = socket_lines(spark, "localhost", 9)
     assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_screen_stops_its_query_once_the_control_key_is_loaded(spark):
+    from ripplet.sources.tables import stream_table
+    folder = new_tables_folder(spark)
+    # Made-up lines over three days, one file per day, and a control key added on day 5.
+    for day in (4, 5, 6):
+        add_batch(spark, folder, "sms_lines", [line(day, utc(day, 17), "3", "w")], SMS)
+    keywords = spark.createDataFrame([("3", "w", utc(1, 0)), ("2", "stop", utc(5, 12))], KW)
+    screen = lookup_jobs.KeywordScreen(spark, lambda: keywords, run_folder(spark, "test_stop"))
+    stream = stream_table(spark, folder, "sms_lines", max_files_per_trigger=1)
+    got = rows_of(screen.run(stream.select("msg_id", "received_at", "province_id", "body"),
+                             trigger="default"))
+    assert screen.fired_at is not None
+    assert [r[0] for r in got] == [4]
