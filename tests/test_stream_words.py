@@ -40,3 +40,22 @@ def test_time_parts_use_the_utc_clock(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tuple(row) == (16, 5, 9)
+
+
+def test_console_preview_shows_the_top_twenty_of_the_last_batch(spark, capsys):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    shown = sorted(rows_of(sw.console_preview(spark, folder)))
+    want = sql_rows(duck(folder), f"""
+        SELECT (row_number() OVER (ORDER BY total DESC, word))::INTEGER, word, total
+        FROM ({sw.RUNNING_WORD_COUNT_SQL}) ORDER BY total DESC, word LIMIT 20""")
+    assert [r[:3] for r in shown] == want
+    assert "batch 0" in capsys.readouterr().out
+
+
+def test_per_batch_transform_applies_the_callers_function(spark):
+    from pyspark.sql import functions as F
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    lengths = sw.per_batch_transform(
+        spark, folder, transform=lambda df: df.agg(F.count(F.lit(1)).alias("rows")))
+    want = sql_rows(duck(folder), "SELECT count(*) FROM sms_lines")[0][0]
+    assert lengths.agg(F.sum("rows")).first()[0] == want
