@@ -189,7 +189,8 @@ def near_copies(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text"
     # Rows with equal sets are one node from here on, known by its smallest key.
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("key").alias("first"))
     single = signed.join(nodes, (signed.node == nodes.node) & (signed.key == nodes["first"]), "left_semi")
-    shown = single.select("node", F.explode("signatures").alias("signature"))
+    # Dealt out once, for counting and for matching.
+    shown = single.select("node", F.explode("signatures").alias("signature")).repartition("signature")
     repeated = shown.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")
                                               ).where("b < most").select("signature", "b")
     candidates = components(shown.join(repeated, "signature").select(F.col("node").alias("a"), "b"),
