@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -191,8 +191,8 @@ def read_packed(spark: SparkSession, path: str, key_name: str = "doc_id",
         run, "part int, key long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
     # One row for each file part: few, whatever the number of documents.
     sizes = segments.groupBy("part").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, x) -> a + x)")).alias("size"))
-    before = sizes.alias("a").join(sizes.alias("b"), F.expr("b.part < a.part"), "left").groupBy("a.part").agg(
-        F.coalesce(F.sum("b.size"), F.lit(0)).alias("before"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     return docs.join(F.broadcast(before), "part").select(
         F.col("key").alias(key_name), (F.col("start") + F.col("before")).alias("start"), "n_tokens",
         "ids_crc32", *["ids"] * with_ids)
