@@ -7,7 +7,7 @@ least one part, and the n-grams a set holds in a part are its signature there. T
 signature are candidates.
 
 Candidates are compared exactly, but never pair by pair: texts with equal sets count once, chains of
-candidates form clusters, and each cluster is searched breadth-first, a set against all that are not
+candidates within a band form clusters, and each cluster is searched breadth-first, a set against all that are not
 reached yet. Large clusters are cut into blocks, and every two blocks are searched together, so a
 task's size is bounded and no link is lost.
 """
@@ -89,18 +89,18 @@ class SizeBands:
         return [(b, 2 * (self.limits[2 * b + 3] - 1) * gap // (self.denominator + self.numerator))
                 for b in bands]
 
-    def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """One number for each part of the domain, from what the set holds there.
+    def signatures(self, elements: np.ndarray) -> list[np.ndarray]:
+        """For each band, one number for each part of the domain, from what the set holds there.
 
-        Some parts are dealt beyond those needed, and a part with under two elements, which says
-        little, is left out unless the set has more such parts than were added: linked sets that
-        agree on thin parts alone have that many, and then both keep them.
+        With ``spare`` parts beyond those needed, linked sets agree on more than ``spare`` parts. So
+        each set can leave out the ``spare`` signatures with the fewest elements, which say least: at
+        least one common signature stays, because equal parts rank equally in both sets.
         """
         found = []
         for band, differ in self.of(len(elements)):
             if not differ:  # only equal sets link, and those are found by their hash
                 continue
-            spare = differ // 8
+            spare = differ * 3 // 10 + 1
             parts = differ + 1 + spare
             salt = mix(np.array([band + 1], np.uint64))[0]
             part = (mix(elements + salt) % np.uint64(parts)).astype(np.int64)
@@ -108,8 +108,8 @@ class SizeBands:
             count = np.bincount(part, minlength=parts)
             held = sums_by_run(mix(elements[order] ^ salt), count)
             number = mix(held * _FACTOR + np.arange(parts, dtype=np.uint64) + salt)
-            found.append(number[count > 1] if (count < 2).sum() <= spare else number)
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            found.append(number[np.lexsort((number, -count))[:parts - spare]])
+        return found
 
 
 def linked_groups(sets: list[np.ndarray], numerator: int, denominator: int) -> np.ndarray:
@@ -178,27 +178,34 @@ def near_copies(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text"
             sets = word_ngrams(batch.column("text").to_pylist(), words)
             signed = [bands.signatures(s) for s in sets]
             ends = np.cumsum([0, *map(len, signed)]).astype(np.int32)
+            lists = [numbers for own in signed for numbers in own]
+            inner = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+            numbers = pa.array(np.concatenate([np.zeros(0, np.uint64), *lists]).view(np.int64))
             yield pa.RecordBatch.from_pydict({
                 "key": batch.column("key"), "n": np.array([len(s) for s in sets], np.int64),
                 "node": np.array([set_hash(s) for s in sets], np.int64),
-                "signatures": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(signed).view(np.int64)))})
+                "signatures": pa.ListArray.from_arrays(ends, pa.ListArray.from_arrays(inner, numbers))})
 
-    rows.mapInArrow(sign, f"key {key_type}, n long, node long, signatures array<long>").write.parquet(
+    rows.mapInArrow(sign, f"key {key_type}, n long, node long, signatures array<array<long>>").write.parquet(
         f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     # Rows with equal sets are one node from here on, known by its smallest key.
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("key").alias("first"))
     single = signed.join(nodes, (signed.node == nodes.node) & (signed.key == nodes["first"]), "left_semi")
+    # A set stands once for each of its bands, so chains of candidates don't run across sizes.
+    spots = single.select("node", F.posexplode("signatures").alias("turn", "own")).withColumn(
+        "spot", F.xxhash64("node", "turn"))
     # Dealt out once, for counting and for matching.
-    shown = single.select("node", F.explode("signatures").alias("signature")).repartition("signature")
-    repeated = shown.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")
+    shown = spots.select("spot", F.explode("own").alias("signature")).repartition("signature")
+    repeated = shown.groupBy("signature").agg(F.min("spot").alias("b"), F.max("spot").alias("most")
                                               ).where("b < most").select("signature", "b")
-    candidates = components(shown.join(repeated, "signature").select(F.col("node").alias("a"), "b"),
+    candidates = components(shown.join(repeated, "signature").select(F.col("spot").alias("a"), "b"),
                             f"{folder}/candidates")
 
     # Each cluster's texts, in as many blocks as its size asks for; every two blocks meet in a group.
-    member = candidates.join(signed.where("n > 0").groupBy("node").agg(
-        F.min("key").alias("first"), F.max("n").alias("n")), "node")
+    sizes = signed.where("n > 0").groupBy("node").agg(F.min("key").alias("first"), F.max("n").alias("n"))
+    places = spots.select("node", "spot").distinct()
+    member = candidates.select(F.col("node").alias("spot"), "root").join(places, "spot").join(sizes, "node")
     blocks = member.groupBy("root").agg((F.sum("n") / BLOCK_WORDS).cast("int").alias("extra"))
     member = member.join(blocks, "root").select(
         "root", "node", "first", F.expr("pmod(xxhash64(node), extra + 1)").alias("own"), "extra")
