@@ -113,7 +113,7 @@ class SplitScan:
 class ByteBpe(dict):
     """Slices of text to their ids as little-endian 32-bit numbers, merged when first asked for."""
 
-    def __init__(self, ranks: dict[bytes, int], cached: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], cached: int = 150_000):
         super().__init__()
         self.cached = cached
         # The pattern takes a slice whole: what is merged here has been split already.
