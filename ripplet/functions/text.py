@@ -50,14 +50,14 @@ def strict_int(c: str | Column, allow_minus: bool = True) -> Column:
     No padding, plus sign or other characters are accepted; anything else gives null.
     """
     c = _col(c)
-    pattern = r"^-?[0-9]+$" if allow_minus else r"^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if allow_minus else r"^[0-9]+\z"
     return F.when(c.rlike(pattern), c.try_cast("int"))
 
 
 def digits_int(c: str | Column) -> Column:
     """Parse an int from decimal digits surrounded by optional spaces (U+0020); else null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def field(c: str | Column, sep: str, index: int) -> Column:

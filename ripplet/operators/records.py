@@ -26,7 +26,10 @@ def parse_json_lines(lines: DataFrame, fields: list[str]) -> DataFrame:
     """Parse ``value`` as a JSON object. Adds ``_blank`` (empty or white-space line), ``_valid``
     (a complete JSON object) and, per field, ``<f>_text`` (the value as text), ``<f>_type``
     (its JSON type: BIGINT, STRING, DECIMAL(..), VOID, ...) and ``<f>_long`` (a JSON integer)."""
-    v = F.try_parse_json("value")
+    # Parsed as the only element of an array, since the parser overlooks text behind a value.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    alone = F.col("value").rlike(r"\}\s*\z") & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
     out = lines.withColumn("_v", v).withColumn("_blank", F.trim("value") == "")
     out = out.withColumn("_valid", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"),
                                               F.lit(False)))
@@ -42,7 +45,7 @@ def parse_json_lines(lines: DataFrame, fields: list[str]) -> DataFrame:
 
 def json_whole_number(text: str, typ: str, long_: str) -> Column:
     """A JSON integer, or a JSON string of decimal digits, as a bigint; else null."""
-    digits = F.col(text).rlike(r"^[0-9]+$")
+    digits = F.col(text).rlike(r"^[0-9]+\z")
     return F.coalesce(F.col(long_), F.when((F.col(typ) == "STRING") & digits,
                                            F.col(text).try_cast("bigint")))
 

@@ -132,9 +132,8 @@ def people_csv_stream(spark: SparkSession, root: str, run_id: str | None = None,
     ``name string, age int``; the checkpoint keeps each file from being read twice."""
     folder = run_folder(spark, "people_csv_stream", run_id)
     out = BatchTable(f"{folder}/out")
-    raw = files.stream_delimited(spark, f"{root.rstrip('/')}/{CSV_PEOPLE}", ["name", "age"], ";",
-                                 max_files_per_trigger)
-    runner.run_batches(records.people_from_delimited(raw), out, f"{folder}/checkpoint")
+    lines = files.stream_text_lines(spark, f"{root.rstrip('/')}/{CSV_PEOPLE}", max_files_per_trigger)
+    runner.run_batches(records.people_from_split_lines(lines, ";"), out, f"{folder}/checkpoint")
     return out.rows(spark).select("name", "age")
 
 

@@ -25,7 +25,7 @@ def new_file_lines(spark: SparkSession, folder: str, since_ms: int, run_id: str
 
 
 def feed_lines(spark: SparkSession, feed_path: str, run_id: str | None = None,
-               rows_per_partition: int = 100_000, max_rows_per_batch: int | None = None,
+               rows_per_partition: int = 100_000,
                fail_once_at: int | None = None, max_restarts: int = 3) -> DataFrame:
     """Read a line feed (see ``ripplet.sources.feed``) to its end into an idempotent table.
 
@@ -37,8 +37,6 @@ def feed_lines(spark: SparkSession, feed_path: str, run_id: str | None = None,
     folder = run_folder(spark, "custom_source_stream", run_id)
     out = BatchTable(f"{folder}/out")
     options = {"path": feed_path, "rows_per_partition": str(rows_per_partition)}
-    if max_rows_per_batch:
-        options["max_rows_per_batch"] = str(max_rows_per_batch)
     if fail_once_at is not None:
         os.makedirs(local_path(folder), exist_ok=True)
         options["fail_once_at"] = str(fail_once_at)

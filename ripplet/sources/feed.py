@@ -48,19 +48,14 @@ class LineFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.rows_per_partition = int(options.get("rows_per_partition", "100000"))
-        self.max_rows_per_batch = int(options.get("max_rows_per_batch", "0")) or None
         self.fail_once_at = int(options["fail_once_at"]) if options.get("fail_once_at") else None
         self.fail_marker = options.get("fail_marker")
-        self._committed = 0
 
     def initialOffset(self) -> dict:
         return {"offset": 0}
 
     def latestOffset(self) -> dict:
-        size = _feed_size(self.path)
-        if self.max_rows_per_batch:
-            size = min(size, self._committed + self.max_rows_per_batch)
-        return {"offset": size}
+        return {"offset": _feed_size(self.path)}
 
     def partitions(self, start: dict, end: dict):
         lo, hi = int(start["offset"]), int(end["offset"])
@@ -77,11 +72,10 @@ class LineFeedReader(DataSourceStreamReader):
         feed = ds.dataset(self.path, format="parquet")
         cond = (ds.field("offset") >= partition.start) & (ds.field("offset") < partition.end)
         table = feed.to_table(columns=["offset", "value"], filter=cond)
-        for batch in table.to_batches():
-            yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        yield from table.to_batches()
 
     def commit(self, end: dict) -> None:
-        self._committed = int(end["offset"])
+        """Nothing to release: the feed keeps its lines."""
 
 
 class LineFeedSource(DataSource):
