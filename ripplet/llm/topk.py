@@ -74,6 +74,9 @@ def search_shard(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np
         essential = max(1, int(reach.any(0).sum())) if width else 0
         score = queries[block][:, term[:essential]] @ postings[term[:essential]]
         left = after[:, essential - 1] if width else np.zeros(len(bound))
+        if essential == width and len(ids) > best.k:  # whole scores: the shard's own k-th is a floor, too
+            score[query_ids[block, None] == ids] = -np.inf
+            floor = np.maximum(floor, np.partition(score, -best.k, 1)[:, -best.k])
         query, candidate = np.nonzero(score + left[:, None] >= floor[:, None])
         apart = query_ids[at + query] != ids[candidate]
         query, candidate = query[apart], candidate[apart]
