@@ -24,6 +24,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # workers wait for their next task between stages
 
 
 def run_starts(lengths: np.ndarray) -> np.ndarray:

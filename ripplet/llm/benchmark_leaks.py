@@ -194,13 +194,13 @@ def _phrase_blocks(benchmark: DataFrame, item_col: str, text_col: str, window: i
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", window: int = 10, keep: dict[str, Column] | None = None,
-               block_bytes: int = 2 << 20, with_text: bool = False) -> DataFrame:
+               block_bytes: int = 2 << 20, cut: bool = False) -> DataFrame:
     """Every row's ``n_words``, ``spans`` (merged runs of hit words: start, end, start, end, ...) and
     ``items`` (benchmark items with a phrase in the text), beside the columns in ``keep``.
 
     Null and empty texts have no words. Items without an id are searched but not listed. A benchmark
     of any size passes in blocks, each over all texts; only a block at a time is held in memory.
-    ``with_text`` also returns the text as ``_text``.
+    ``cut`` also returns the text without its hit words as ``_text``.
     """
     ship_package(docs.sparkSession)
     kept = {f"_keep_{i}": c for i, c in enumerate((keep or {}).values())}
@@ -210,7 +210,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in rows.schema[:-3])
     names = list(kept)
 
-    def search(phrases: Phrases, text_too: bool):
+    def search(phrases: Phrases, text_too: bool, cut_now: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, "_text"):
                 texts = batch.column("_text").cast(pa.binary()).to_pylist()
@@ -224,8 +224,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                         here[first:end] = True
                     spans.append(spans_of(here) if own or old else [])
                     items.append(sorted({*listed, *(x for i in own for x in phrases.names[i])}))
+                text = batch.column("_text")
+                if cut_now and any(spans):
+                    text = pa.array([cut_words(t, s) if s else t for t, s in zip(text.to_pylist(), spans)],
+                                    pa.string())
                 yield pa.RecordBatch.from_pydict(
-                    {n: batch.column(n) for n in names} | ({"_text": batch.column("_text")} if text_too else {})
+                    {n: batch.column(n) for n in names} | ({"_text": text} if text_too else {})
                     | {"n_words": count, "spans": pa.array(spans, pa.list_(pa.int32())),
                        "items": pa.array(items, pa.list_(pa.string()))})
         return run
@@ -234,8 +238,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     phrases = next(blocks)
     while phrases is not None:
         following = next(blocks, None)
-        text_too = with_text or following is not None
-        rows = rows.mapInArrow(search(phrases, text_too), f"{schema}{'_text string, ' * text_too}"
+        last = following is None
+        text_too = cut or not last
+        rows = rows.mapInArrow(search(phrases, text_too, cut and last), f"{schema}{'_text string, ' * text_too}"
                                "n_words long, spans array<int>, items array<string>")
         phrases = following
     return rows.withColumnsRenamed(dict(zip(kept, keep or {})))
@@ -246,15 +251,6 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     are."""
     ship_package(docs.sparkSession)
     found = find_leaks(docs, benchmark, text_col, keep={"_row": F.struct(*[
-        F.col(f"`{c}`") for c in docs.columns if c != text_col])}, with_text=True, **how)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [cut_words(t, s) if s else t for t, s in
-                     zip(batch.column("_text").to_pylist(), batch.column("spans").to_pylist())]
-            yield pa.RecordBatch.from_pydict({"_row": batch.column("_row"),
-                                              "_text": pa.array(texts, pa.string())})
-
-    row = found.schema["_row"].dataType.simpleString()
-    return found.select("_row", "_text", "spans").mapInArrow(cut, f"_row {row}, _text string").select(
-        *[F.col("_text").alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in docs.columns])
+        F.col(f"`{c}`") for c in docs.columns if c != text_col])}, cut=True, **how)
+    return found.select(*[F.col("_text").alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c)
+                          for c in docs.columns])
