@@ -35,8 +35,9 @@ def run_starts(lengths: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``starts[i], starts[i]+1, ...`` (``lengths[i]`` numbers each), all in one array."""
-    total = int(lengths.sum())
-    return np.arange(total, dtype=np.int64) + np.repeat(starts - run_starts(lengths), lengths)
+    out = np.repeat(starts - run_starts(lengths), lengths)
+    out += np.arange(len(out))
+    return out
 
 
 def sums_by_run(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

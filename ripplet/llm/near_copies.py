@@ -120,8 +120,10 @@ def linked_groups(sets: list[np.ndarray], numerator: int, denominator: int) -> n
     not reached yet touches only the differences.
     """
     size = np.fromiter(map(len, sets), np.int64, len(sets))
-    n, owner = len(sets), np.repeat(np.arange(len(sets)), size)
-    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    n, owner = len(sets), np.repeat(np.arange(len(sets), dtype=np.int32), size)
+    known = np.unique(np.concatenate(sets))
+    element = np.concatenate([np.searchsorted(known, s).astype(np.int32) for s in sets])
+    del known
     shared = np.flatnonzero(np.bincount(element) * 2 > n)
     column = np.full(element.max(initial=0) + 1, -1)
     column[shared] = np.arange(len(shared))
@@ -129,13 +131,14 @@ def linked_groups(sets: list[np.ndarray], numerator: int, denominator: int) -> n
     common = column[element] >= 0
     has[owner[common], column[element[common]]] = True
     lacks, which = np.nonzero(~has)
-    owner = np.concatenate([owner[~common], lacks])
-    element = np.concatenate([element[~common], shared[which]])
+    owner = np.concatenate([owner[~common], lacks.astype(np.int32)])
+    element = np.concatenate([element[~common], shared[which].astype(np.int32)])
+    del has, common, lacks, which
     apart = np.bincount(owner, minlength=n)
-    by_set, by_element = np.argsort(owner, kind="stable"), np.argsort(element, kind="stable")
-    of_set, sets_with = element[by_set], owner[by_element]
+    of_set, sets_with = element[np.argsort(owner, kind="stable")], owner[np.argsort(element, kind="stable")]
     set_at = run_starts(apart)
     holders = np.bincount(element, minlength=len(column))
+    del owner, element
     element_at = run_starts(holders)
     group, rest = np.full(n, -1), np.arange(n)
     while len(rest):
@@ -147,7 +150,7 @@ def linked_groups(sets: list[np.ndarray], numerator: int, denominator: int) -> n
             if holders[own].sum() < apart[rest].sum():
                 both = np.bincount(sets_with[ranges(element_at[own], holders[own])], minlength=n)[rest]
             else:
-                marked = np.zeros(len(column), np.int64)
+                marked = np.zeros(len(column), np.int32)
                 marked[own] = 1
                 both = sums_by_run(marked[of_set[ranges(set_at[rest], apart[rest])]], apart[rest])
             differ, total = apart[one] + apart[rest] - 2 * both, size[one] + size[rest]
