@@ -8,9 +8,10 @@ shuffled join beyond that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ripplet.functions.time import MICROS_PER_SECOND, micros
 from ripplet.session import local_path, run_folder, ship_package
 from ripplet.sinks import writers
 from ripplet.sinks.batch_table import BatchTable, SnapshotTable
@@ -247,6 +248,40 @@ def last_message_counts(messages: DataFrame) -> DataFrame:
                                                      "count").alias("count"))
 
 
+def device_alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per device and type, the unbroken runs of readings above the type's alert level: start, end,
+    moments and peak. Readings without a number or without an alert level are passed over; those
+    received at the same instant are one moment with the highest signal.
+
+    Runs are found within each hour first. Only an hour's first and last run can go on in another
+    hour, so a busy device's whole series comes together as at most two rows an hour.
+    """
+    series = ["device", "device_type"]
+    levels = read_table(spark, tables, CATALOG).where("alert_level is not null and not isnan(alert_level)")
+    readings = read_table(spark, tables, READINGS).where("signal is not null and not isnan(signal)")
+    moments = readings.join(levels, "device_type").groupBy(*series, "received_at").agg(
+        F.max("signal").alias("peak_signal"), F.max(F.col("signal") > F.col("alert_level")).alias("high"))
+    moments = moments.select(*series, "high", F.col("received_at").alias("started_at"),
+                             F.col("received_at").alias("ended_at"), F.lit(1).alias("moments"), "peak_signal",
+                             F.floor(micros("received_at") / (3600 * MICROS_PER_SECOND)).alias("hour"))
+    merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+              F.sum("moments").alias("moments"), F.max("peak_signal").alias("peak_signal")]
+
+    in_hour = Window.partitionBy(*series, "hour").orderBy("started_at")
+    turned = F.coalesce(F.col("high") != F.lag("high").over(in_hour), F.lit(False))
+    runs = moments.withColumn("turned", turned.cast("int")).withColumn("run", F.sum("turned").over(in_hour))
+    runs = runs.groupBy(*series, "hour", "run", "high").agg(*merged).withColumn(
+        "last", F.max("run").over(Window.partitionBy(*series, "hour")))
+    at_edge = (F.col("run") == 0) | (F.col("run") == F.col("last"))
+
+    in_series = Window.partitionBy(*series).orderBy("started_at")
+    apart = (F.col("high") != F.lag("high").over(in_series)) | (F.col("hour") == F.lag("hour").over(in_series))
+    joined = runs.where(at_edge).withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn(
+        "episode", F.sum("apart").over(in_series)).where("high").groupBy(*series, "episode").agg(*merged)
+    columns = [*series, "started_at", "ended_at", "moments", "peak_signal"]
+    return runs.where(~at_edge & F.col("high")).select(*columns).unionByName(joined.select(*columns))
+
+
 # The final results of the jobs above over the whole input, stated as SQL (DuckDB dialect,
 # tables as views); the test suite compares each job with its statement.
 DEVICE_SIGNAL_FILTER_SQL = "SELECT device FROM device_readings WHERE signal > 10 AND NOT isnan(signal)"
@@ -297,3 +332,16 @@ SELECT device_type, reading_date, count(*) AS readings,
        max(signal) FILTER (WHERE NOT isnan(signal)) AS max_signal,
        count(DISTINCT device) AS devices
 FROM device_readings GROUP BY device_type, reading_date"""
+
+DEVICE_ALERT_EPISODES_SQL = """
+WITH moments AS (
+  SELECT device, device_type, received_at, max(signal) AS peak, bool_or(signal > alert_level) AS high
+  FROM device_readings JOIN device_types USING (device_type)
+  WHERE NOT isnan(signal) AND NOT isnan(alert_level) GROUP BY ALL),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY device, device_type ORDER BY received_at)
+            - row_number() OVER (PARTITION BY device, device_type, high ORDER BY received_at) AS run
+  FROM moments)
+SELECT device, device_type, min(received_at) AS started_at, max(received_at) AS ended_at,
+       count(*) AS moments, max(peak) AS peak_signal
+FROM placed WHERE high GROUP BY device, device_type, run"""

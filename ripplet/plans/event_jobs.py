@@ -13,7 +13,7 @@ import json
 import os
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
@@ -111,13 +111,16 @@ EVENT_LINE_SCHEMA = (
     "eventTime struct<watermark: string>, exception string, _corrupt_record string")
 
 
-def parse_progress_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse event lines (``value``) once per distinct line. Returns (events, unparsable)."""
+def parse_progress_lines(lines: DataFrame, required: tuple[str, ...] = ("id",)) -> tuple[DataFrame, DataFrame]:
+    """Parse event lines (``value``) once per distinct line. Returns (events, set aside): lines that
+    do not parse or lack a ``required`` field are set aside."""
     distinct = lines.select("value").distinct()
     parsed = distinct.select("value", F.from_json(
         "value", EVENT_LINE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
                                      "mode": "PERMISSIVE"}).alias("e"))
-    ok = F.col("e").isNotNull() & F.col("e._corrupt_record").isNull() & F.col("e.id").isNotNull()
+    ok = F.col("e").isNotNull() & F.col("e._corrupt_record").isNull()
+    for name in required:
+        ok &= F.col(f"e.{name}").isNotNull()
     events = parsed.where(ok).select("e.*").drop("_corrupt_record")
     return events, parsed.where(~ok | F.col("e").isNull()).select("value")
 
@@ -158,6 +161,30 @@ def query_progress_summary(spark: SparkSession, tables: str, run_id: str | None
     return summarize_progress(events)
 
 
+def query_restart_history(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
+    """Every run of every streaming query in the event log: when it ran, its batches, how many of them
+    an earlier run of the query had processed, and whether it failed. Lines that do not parse or name
+    no run are written to a quarantine table in the run folder."""
+    folder = run_folder(spark, "query_restart_history", run_id)
+    events, bad = parse_progress_lines(read_table(spark, tables, "listener_log"), required=("id", "runId"))
+    bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    events = events.withColumn("at", F.col("timestamp").cast("timestamp"))
+    runs = events.groupBy("id", "runId").agg(
+        F.min(F.when(F.col("event") == "started", F.col("at"))).alias("started_at"),
+        F.max("at").alias("last_seen_at"),
+        F.max((F.col("event") == "terminated") & F.col("exception").isNotNull()).alias("failed"))
+    batches = events.where("event = 'progress' and batchId is not null").select("id", "runId", "batchId").distinct()
+    first = F.min("started_at").over(Window.partitionBy("id", "batchId"))
+    counted = batches.join(runs, ["id", "runId"]).withColumn("first", first).groupBy("id", "runId").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if(F.col("first") < F.col("started_at")).alias("repeated_batches"))
+    return runs.join(counted, ["id", "runId"], "left").select(
+        "id", F.col("runId").alias("run_id"), "started_at", "last_seen_at",
+        F.coalesce("batches", F.lit(0)).alias("batches"),
+        F.coalesce("repeated_batches", F.lit(0)).alias("repeated_batches"),
+        F.coalesce("failed", F.lit(False)).alias("failed"))
+
+
 def summarize_log_file(spark: SparkSession, path: str) -> DataFrame:
     """Summary of a JSON-lines file written by ``ProgressLog``."""
     events, _ = parse_progress_lines(spark.read.text(path, lineSep="\n"))
@@ -212,3 +239,24 @@ SELECT kind, sum(n)::BIGINT AS rows, count(DISTINCT guid) AS guids, count(*) AS
        sum(n - 1)::BIGINT AS repeats
 FROM (SELECT kind, guid, event_time, count(*) AS n FROM guid_events GROUP BY ALL)
 GROUP BY kind"""
+
+QUERY_RESTART_HISTORY_SQL = """
+WITH ev AS (
+  SELECT value->>'$.event' AS event, value->>'$.id' AS id, value->>'$.runId' AS run_id,
+         CAST(value->>'$.timestamp' AS TIMESTAMPTZ) AS ts, value->>'$.batchId' AS batch_id,
+         value->>'$.exception' AS exception
+  FROM (SELECT DISTINCT value FROM listener_log WHERE json_valid(value))
+  WHERE value->>'$.id' IS NOT NULL AND value->>'$.runId' IS NOT NULL),
+runs AS (
+  SELECT id, run_id, min(ts) FILTER (WHERE event = 'started') AS started_at, max(ts) AS last_seen_at,
+         coalesce(bool_or(event = 'terminated' AND exception IS NOT NULL), false) AS failed
+  FROM ev GROUP BY id, run_id),
+batches AS (
+  SELECT DISTINCT id, run_id, batch_id, started_at FROM ev JOIN runs USING (id, run_id)
+  WHERE event = 'progress' AND batch_id IS NOT NULL)
+SELECT r.id, r.run_id, r.started_at, r.last_seen_at,
+       (SELECT count(*) FROM batches b WHERE b.id = r.id AND b.run_id = r.run_id) AS batches,
+       (SELECT count(DISTINCT b.batch_id) FROM batches b JOIN batches o
+        ON o.id = b.id AND o.batch_id = b.batch_id AND o.started_at < b.started_at
+        WHERE b.id = r.id AND b.run_id = r.run_id) AS repeated_batches, r.failed
+FROM runs r"""

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplet.functions.time import time_parts
 from ripplet.operators import udx, words
 from ripplet.sources.tables import read_table
 
@@ -99,6 +100,21 @@ def user_split_words_sql(spark: SparkSession, tables: str) -> DataFrame:
     return udx.split_words_lateral(spark, _lines(spark, tables))
 
 
+def daily_traffic_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines received in each minute of the day (UTC) over all days, and the minute's busiest second;
+    one row for each of the 1,440 minutes."""
+    seconds = read_table(spark, tables, LINES).groupBy(*time_parts("received_at")).count()
+    # The smallest second wins a tie.
+    busiest = F.max(F.struct("count", (-F.col("second")).alias("second")))
+    found = seconds.groupBy("hour", "minute").agg(F.sum("count").alias("lines"), busiest.alias("busiest"))
+    minutes = spark.range(1440).select(F.floor(F.col("id") / 60).cast("int").alias("hour"),
+                                       (F.col("id") % 60).cast("int").alias("minute"))
+    return minutes.join(found, ["hour", "minute"], "left").select(
+        "hour", "minute", F.coalesce("lines", F.lit(0)).alias("lines"),
+        (-F.col("busiest.second")).alias("busiest_second"),
+        F.coalesce("busiest.count", F.lit(0)).alias("busiest_lines"))
+
+
 # What the jobs above return, stated as SQL (DuckDB dialect, tables registered as views under
 # their names); the test suite compares each job with its statement.
 _WORDS_SQL = """
@@ -144,3 +160,10 @@ SELECT msg_id, unnest(CASE WHEN body = '' THEN ['']
                            WHEN rtrim(body, ' ') = '' THEN []::VARCHAR[]
                            ELSE string_split(rtrim(body, ' '), ' ') END) AS word
 FROM sms_lines"""
+
+DAILY_TRAFFIC_PROFILE_SQL = """
+WITH seconds AS (
+  SELECT epoch_us(received_at) // 1000000 % 86400 AS s, count(*) AS n FROM sms_lines GROUP BY ALL)
+SELECT (m // 60)::INT AS hour, (m % 60)::INT AS minute, coalesce(sum(n), 0)::BIGINT AS lines,
+       (arg_max(s % 60, n * 60 - s % 60))::INT AS busiest_second, coalesce(max(n), 0) AS busiest_lines
+FROM range(1440) t(m) LEFT JOIN seconds ON s // 60 = m GROUP BY m"""
