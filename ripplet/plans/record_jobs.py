@@ -176,9 +176,12 @@ def salary_average(spark: SparkSession, root: str, function_name: str = "my_aver
 
 def salary_average_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Average salary per file as a mergeable aggregate: partial (sum, count) buffers per
-    partition, merged per file."""
-    return udx.Average().apply(_salaries(spark, root, "salary_average_by_file"),
-                               "file_name", "salary", "average_salary")
+    partition, merged per file. NaN for a file without salaries."""
+    average = udx.Average().apply(_salaries(spark, root, "salary_average_by_file"),
+                                  "file_name", "salary", "average_salary")
+    names = files.read_lines(spark, root, JSON_SALARIES).select("file_name").distinct()
+    return names.join(average, "file_name", "left").select(
+        "file_name", F.coalesce("average_salary", F.lit(float("nan"))).alias("average_salary"))
 
 
 def salary_aggregates(spark: SparkSession, root: str) -> DataFrame:

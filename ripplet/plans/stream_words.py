@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplet.operators import words
@@ -23,7 +23,7 @@ from ripplet.operators.running import running_total
 from ripplet.session import run_folder
 from ripplet.sinks.batch_table import BatchTable, SnapshotTable
 from ripplet.sources.tables import stream_table
-from ripplet.streaming import runner, state, ticks
+from ripplet.streaming import runner, ticks
 
 LINES = "sms_lines"
 
@@ -213,8 +213,6 @@ def hourly_word_state_snapshot(spark: SparkSession, tables: str, run_id: str | N
     firsts = per_tick.groupBy("word").agg(F.min("tick_end").alias("first_tick"))
     dense = firsts.select("word", F.explode(F.sequence(
         "first_tick", F.timestamp_micros(F.lit(last_us)), step)).alias("tick_end"))
-    from pyspark.sql import Window
-
     upto = (Window.partitionBy("word").orderBy("tick_end")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (dense.join(per_tick, ["word", "tick_end"], "left")
@@ -332,20 +330,32 @@ def stateful_word_totals(spark: SparkSession, tables: str, run_id: str | None =
                          max_files_per_trigger: int | None = None,
                          seed: dict[str, int] | None = None) -> DataFrame:
     """For every word occurrence, the word's running total so far, starting from seeded totals
-    (hello = 1, world = 1 by default). Order within a batch: arrival time, msg_id, position."""
+    (hello = 1, world = 1 by default). Order within a batch: arrival time, msg_id, position.
+
+    Each batch numbers a word's occurrences within a minute of arrivals and keeps them by batch id; the
+    totals that earlier minutes and batches reached are added on reading, from one row for each word and
+    minute. So no task holds all occurrences of a frequent word.
+    """
     seed = {"hello": 1, "world": 1} if seed is None else seed
     folder = run_folder(spark, "stateful_word_totals", run_id)
     out = BatchTable(f"{folder}/out")
-    occ = words.word_occurrences(_stream(spark, tables, max_files_per_trigger),
-                                 keep=["msg_id", "received_at"], position=True)
-    occ = occ.withColumn("arrival_us", F.unix_micros("received_at")).drop("received_at")
-    seed_df = spark.createDataFrame(list(seed.items()), "word string, total long")
-    totals = state.running_total_per_occurrence(
-        occ, "word", ["arrival_us", "msg_id", "position"],
-        "msg_id long, position int, word string, total long", seed=seed_df)
-    with state.rocksdb_state(spark):
-        runner.run_batches(totals, out, f"{folder}/checkpoint")
-    return out.rows(spark)
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        found = words.word_occurrences(batch, keep=["msg_id", "received_at"], position=True)
+        found = ticks.with_tick(found, "received_at", 60, "minute")
+        in_order = Window.partitionBy("word", "minute").orderBy("received_at", "msg_id", "position")
+        out.write(found.select("msg_id", "position", "word", "minute",
+                               F.row_number().over(in_order).alias("place")), batch_id)
+
+    runner.run_batches(_stream(spark, tables, max_files_per_trigger), number, f"{folder}/checkpoint")
+    placed, part = out.read(spark), ["word", "batch_id", "minute"]
+    earlier = Window.partitionBy("word").orderBy("batch_id", "minute").rowsBetween(Window.unboundedPreceding, -1)
+    reached = placed.groupBy(*part).agg(F.max("place").alias("n")).select(
+        *part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    seeds = spark.createDataFrame(list(seed.items()), "word string, seed long")
+    reached = reached.join(seeds, "word", "left").withColumn("before", F.col("before") + F.coalesce("seed", F.lit(0)))
+    return placed.join(reached, part).select(
+        "msg_id", "position", "word", (F.col("before") + F.col("place")).alias("total"))
 
 
 # --------------------------------------------------------------------------------------------

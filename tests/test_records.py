@@ -23,6 +23,7 @@ FILES = {
                              '{"name": "Cy", "salary": 3500}', '{"name": "Di", "salary": 4000}',
                              '{"name": "Ed", "salary": null}', '{"name": "Ann", "salary": "5"}',
                              "{salary: 1"],
+    "salaries/json/cut.json": ['{"name": "Flo", "sal'],
     "salaries/json/empty.json": ['{"name": "Zed"}'],
 }
 
@@ -97,6 +98,7 @@ def test_salary_aggregates_and_averages(spark, root):
     avg = rows_of(record_jobs.salary_average(spark, root))
     assert avg == [(3750.0,)]
     per_file = dict(rows_of(record_jobs.salary_average_by_file(spark, root)))
+    assert per_file.pop("salaries/json/cut.json") == "NaN"  # no whole line in it
     assert per_file["salaries/json/s.json"] == 3750.0 and per_file["salaries/json/empty.json"] == "NaN"
     assert rows_of(record_jobs.salary_aggregates(spark, root)) == [(7, 4, 6, 3750.0, 4500, 3000)]
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ripplet.plans import ad_jobs, event_jobs, stream_words
+from ripplet.plans import ad_jobs, event_jobs, spam_jobs, stream_words
 from ripplet.session import run_folder
 from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.streams import add_batch, add_frame_batches, new_tables_folder
@@ -119,10 +119,36 @@ def test_window_join_repeats_pair_at_every_tick(spark):
     add_batch(spark, folder, "ad_impressions", [(1, "x", at(50), at(50))], IMP)
     add_batch(spark, folder, "ad_clicks", [(2, "x", at(1), at(1))], CLK)
     got = rows_of(ad_jobs.ad_window_join(spark, folder, impression_window_s=21, click_window_s=60,
-                                         tick_s=3, arrival_delay="0 seconds"))
+                                         tick_s=3))
     assert sorted((r[0] - at(0).replace(tzinfo=None)).seconds for r in got) == [51, 54, 57, 60]
 
 
+def test_arrival_joins_do_not_depend_on_batch_cuts(spark):
+    folder = new_tables_folder(spark)
+    # Made-up rows: copies of an impression and a click come again after a batch that is hours newer.
+    for seconds in (50, 9000, 50):
+        add_batch(spark, folder, "ad_impressions", [(seconds, "x", at(seconds), at(seconds))], IMP)
+        add_batch(spark, folder, "ad_clicks", [(seconds, "x", at(seconds), at(seconds))], CLK)
+    for job in (ad_jobs.ad_tick_join, ad_jobs.ad_window_join):
+        cut = rows_of(job(spark, folder, max_files_per_trigger=1))
+        assert_same(cut, rows_of(job(spark, folder)))
+        assert {r[2:]: cut.count(r) for r in cut} == {(50, 50): 4, (9000, 9000): 1}
+
+
+def test_spam_free_messages_survive_a_restart(spark):
+    folder, run = new_tables_folder(spark), run_id_of(spark)
+    # Made-up messages and keywords.
+    add_batch(spark, folder, "spam_keywords", [("1", "win", at(0)), ("2", "x", at(0))],
+              "id string, name string, added_at timestamp")
+    add_batch(spark, folder, "sms_lines", [sms(1, 1, "a x"), sms(2, 2, "win a win"), sms(1, 1, "a x")], SMS)
+    spam_jobs.spam_free_messages(spark, folder, run)
+    add_batch(spark, folder, "sms_lines", [sms(1, 1, "a x"), sms(2, 2, "win a win"), sms(3, 3, "Win")], SMS)
+    passed = rows_of(spam_jobs.spam_free_messages(spark, folder, run))
+    assert sorted(r[0] for r in passed) == [1, 3]
+    spam = spark.read.parquet(f"{run_folder(spark, 'spam_free_messages', run)}/spam")
+    assert rows_of(spam.select("msg_id", "spam_words")) == [(2, ("win",))]
+
+
 def test_dedup_keeps_first_arrival_across_batches(spark):
     folder = new_tables_folder(spark)
     # Made-up events: a resend, a reused guid at a later time, and a row an hour late.
