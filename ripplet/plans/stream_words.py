@@ -170,14 +170,20 @@ def batch_sql_word_totals(spark: SparkSession, tables: str, run_id: str | None =
 
 def trailing_window_word_totals(spark: SparkSession, tables: str, run_id: str | None = None,
                                 max_files_per_trigger: int | None = None,
-                                length: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Every 10 s of arrival time, word totals over the trailing 30 s (windows by end)."""
+                                slide_seconds: int = 10, slides: int = 3) -> DataFrame:
+    """Every 10 s of arrival time, word totals over the trailing 30 s (windows by end).
+
+    Words are counted once per 10 s; a window adds up the counts of its ``slides``.
+    """
     def partial(batch: DataFrame) -> DataFrame:
-        lines = batch.select(F.window("received_at", length, slide).end.alias("window_end"), "body")
-        return words.count_by(words.word_occurrences(lines, keep=["window_end"]),
-                              "window_end", "word")
-    return _per_batch_partials(spark, tables, "trailing_window_word_totals", partial,
-                               ["window_end", "word"], run_id, max_files_per_trigger)
+        lines = ticks.with_tick(batch, "received_at", slide_seconds)
+        return words.count_by(words.word_occurrences(lines, keep=["tick_end"]), "tick_end", "word")
+    counts = _per_batch_partials(spark, tables, "trailing_window_word_totals", partial,
+                                 ["tick_end", "word"], run_id, max_files_per_trigger)
+    step = F.expr(f"INTERVAL {slide_seconds} SECONDS")
+    ends = F.sequence(F.col("tick_end"), F.col("tick_end") + step * (slides - 1), step)
+    return ticks.sum_partials(counts.select(F.explode(ends).alias("window_end"), "word", "total"),
+                              ["window_end", "word"], ["total"])
 
 
 def hourly_word_state_snapshot(spark: SparkSession, tables: str, run_id: str | None = None,

@@ -63,16 +63,17 @@ def lines_containing(spark: SparkSession, tables: str, needle: str = "a") -> Dat
 
 def line_substring_counts(spark: SparkSession, tables: str, needles: tuple[str, ...] = ("a", "b")
                           ) -> DataFrame:
-    """Rows whose body contains each needle, counted from one cached copy of the bodies.
+    """Rows whose body contains each needle, counted from one shared scan.
 
-    The bodies are read once into the cache; each count is a separate action over it, and the
-    cache is released once the counts are in.
+    The cache holds a yes or no per body and needle, not the bodies; each count is a separate action
+    over it, and the cache is released once the counts are in.
     """
-    bodies = _lines(spark, tables).select("body").persist(StorageLevel.MEMORY_AND_DISK)
+    found = _lines(spark, tables).select(*[F.col("body").contains(n).alias(f"has_{i}")
+                                           for i, n in enumerate(needles)]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = [bodies.where(F.col("body").contains(n)).count() for n in needles]
+        counts = [found.where(f"has_{i}").count() for i in range(len(needles))]
     finally:
-        bodies.unpersist()
+        found.unpersist()
     names = [f"lines_with_{n}" for n in needles]
     return spark.createDataFrame([tuple(counts)], ", ".join(f"{c} bigint" for c in names))
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 
 MAX_FILES_CONF = "spark.ripplet.stream.maxFilesPerTrigger"
+MAX_BATCH_BYTES = 64 << 30  # of a micro-batch without a limit of files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,6 +48,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, *,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     path = table_path(folder, name)
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isfile(local):
