@@ -106,6 +106,6 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without passages that an earlier document has, and how many went."""
+    """Every document's text without passages that an earlier document has, and how many lines went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_chunks(docs, removed_col="chunks_removed")
