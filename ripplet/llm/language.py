@@ -84,7 +84,11 @@ class ContextTrees:
 
     def __init__(self, languages: list[str], counts: list[tuple[int, int, int]],
                  max_contexts: int = 4096):
-        """``counts``: rows of (language index, gram, n)."""
+        """``counts``: rows of (language index, gram, n).
+
+        The trees hold the ``max_contexts`` contexts most frequent over all languages and, so that one
+        with few texts has long contexts, too, an equal share of as many again from each language's own.
+        """
         self.languages = languages
         table = np.asarray(counts, np.int64).reshape(-1, 3)
         lang, gram, n = table[:, 0], table[:, 1], table[:, 2]
@@ -93,14 +97,10 @@ class ContextTrees:
         self.symbol = np.zeros(256, np.uint8)  # 0: a byte never seen in training
         self.symbol[seen] = np.arange(1, len(seen) + 1)
         size = len(seen) + 1
-        contexts: list[tuple[int, ...]] = [()]
-        for depth in range(1, ORDER + 1):  # newest byte first; a context's parent counts as often
-            keys, back = np.unique((gram >> 8) & ((1 << 8 * depth) - 1), return_inverse=True)
-            totals = np.bincount(back, weights=n, minlength=len(keys))
-            contexts += [(int(t), depth, int(k)) for k, t in zip(keys, totals)]
-        ranked = sorted(contexts[1:], key=lambda c: (-c[0], c[1], c[2]))[:max_contexts]
-        nodes = {(0, 0): 0} | {(d, k): i + 1 for i, (_, d, k) in
-                               enumerate(sorted(ranked, key=lambda c: c[1]))}
+        chosen = set(_frequent(gram, n, max_contexts))
+        for i in range(len(languages)):
+            chosen.update(_frequent(gram[lang == i], n[lang == i], -(-max_contexts // len(languages))))
+        nodes = {(0, 0): 0} | {context: i + 1 for i, context in enumerate(sorted(chosen))}
         total = len(nodes)
         self.child = np.tile(np.arange(total, 2 * total, dtype=np.int32)[:, None], (2, size))
         cost = np.zeros((total, size, len(languages)), np.float32)
@@ -142,6 +142,16 @@ class ContextTrees:
         return bits, lengths
 
 
+def _frequent(gram: np.ndarray, n: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """The ``most`` contexts, as (length, bytes), that occur most often in the grams."""
+    contexts: list[tuple[int, int, int]] = []
+    for depth in range(1, ORDER + 1):  # newest byte first; a context's parent counts as often
+        keys, back = np.unique((gram >> 8) & ((1 << 8 * depth) - 1), return_inverse=True)
+        totals = np.bincount(back, weights=n, minlength=len(keys))
+        contexts += [(-int(t), depth, int(k)) for k, t in zip(keys, totals)]
+    return [(depth, key) for _, depth, key in sorted(contexts)[:most]]
+
+
 def _escape(counted: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """PPM method C with exclusion, by column: symbol probabilities of one context."""
     total, kinds = counted.sum(0), (counted > 0).sum(0)
@@ -157,8 +167,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str
     """Context trees learned from about ``rows_per_language`` labelled texts of each language
     (all, if fewer), chosen by a hash of key and text. Rows without a label or text are ignored.
 
-    What reaches the driver is the grams that occur at least twice, at most one row for each
-    language and sequence of four folded bytes, however large the table is.
+    What reaches the driver is at most one row for each language and sequence of four folded bytes,
+    however large the table is. Sequences seen once are left out where a language has more texts than
+    are learned from.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
@@ -173,7 +184,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str
         share = F.when(F.col("label") == label,
                        int(min(1.0, rows_per_language / count) * 1_000_000)).otherwise(share)
     languages = sorted(sizes)
-    grams = gram_counts(rows.where(draw < share), "text", "label").where("n > 1").toPandas()
+    few = [label for label, count in sizes.items() if count <= rows_per_language]
+    grams = gram_counts(rows.where(draw < share), "text", "label").where(
+        (F.col("n") > 1) | F.col("label").isin(few)).toPandas()
     index = grams["label"].map({x: i for i, x in enumerate(languages)})
     return ContextTrees(languages, np.column_stack([index, grams["gram"], grams["n"]]))
 
