@@ -1,4 +1,4 @@
-"""Near copies by an exact Jaccard join on word n-grams, with PartEnum signatures.
+"""Near copies by an exact Jaccard join on word n-grams, with one-level PartEnum signatures.
 
 Two texts are linked when the Jaccard similarity of their sets of word n-grams reaches a threshold.
 Sets that similar are close in size and differ in few n-grams, at most ``k``. So in each band of
