@@ -24,12 +24,14 @@ from ripplet.session import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
-HIDDEN = {"script", "style", "template", "noscript", "iframe", "textarea", "title", "svg", "math",
-          "object", "select", "button", "canvas", "head"}
+HIDDEN = {"script", "style", "iframe", "textarea", "title", "svg", "select", "head"}
 RAW = {"script", "style", "textarea", "title", "iframe", "xmp"}  # no tags inside
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
-          "sub", "sup", "time", "tt", "u", "var"}
+          "sub", "sup", "time", "tt", "u", "var",
+          "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "msqrt", "mstyle", "msub",
+          "msubsup", "msup", "mtext", "munder", "munderover", "semantics"}
+WITHIN = {"button", "canvas", "noscript", "object", "template"}  # may stand in an open paragraph
 # An opening tag of the key's kind ends an open element of these kinds, up to the given ancestors.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -93,7 +95,8 @@ class Page:
                 open_tags.append((name, open_tags[-1][1]))
                 continue
             flush()
-            self._end_open(open_tags, name)
+            if name not in WITHIN:
+                self._end_open(open_tags, name)
             words = {w.lower() for m in _NAMING.finditer(mark[3]) for w in _WORD.findall(m[m.lastindex])}
             above = open_tags[-1][1]
             node = self._add(above, (f"tag={name}", *sorted(f"word={w}" for w in words)), None,
