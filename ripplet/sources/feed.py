@@ -71,8 +71,7 @@ class LineFeedReader(DataSourceStreamReader):
             raise RuntimeError(f"feed interrupted at offset {self.fail_once_at}")
         feed = ds.dataset(self.path, format="parquet")
         cond = (ds.field("offset") >= partition.start) & (ds.field("offset") < partition.end)
-        table = feed.to_table(columns=["offset", "value"], filter=cond)
-        yield from table.to_batches()
+        yield from feed.to_batches(columns=["offset", "value"], filter=cond)
 
     def commit(self, end: dict) -> None:
         """Nothing to release: the feed keeps its lines."""
