@@ -129,9 +129,36 @@ def test_screen_stops_its_query_once_the_control_key_is_loaded(spark):
     for day in (4, 5, 6):
         add_batch(spark, folder, "sms_lines", [line(day, utc(day, 17), "3", "w")], SMS)
     keywords = spark.createDataFrame([("3", "w", utc(1, 0)), ("2", "stop", utc(5, 12))], KW)
-    screen = lookup_jobs.KeywordScreen(spark, lambda: keywords, run_folder(spark, "test_stop"))
+    screen = lookup_jobs.KeywordScreen(spark, lookup_jobs.added_between(lambda: keywords),
+                                       run_folder(spark, "test_stop"))
     stream = stream_table(spark, folder, "sms_lines", max_files_per_trigger=1)
     got = rows_of(screen.run(stream.select("msg_id", "received_at", "province_id", "body"),
                              trigger="default"))
     assert screen.fired_at is not None
     assert [r[0] for r in got] == [4]
+
+
+def test_database_lookup_is_read_once_a_row(spark):
+    from ripplet.sources import jdbc
+    from ripplet.sources.tables import stream_table
+    url, driver = "jdbc:derby:memory:screen_test;create=true", "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    folder = new_tables_folder(spark)
+    # Made-up lines over thirty days, and keywords of which one is added every third day.
+    for day in range(1, 31, 5):
+        add_batch(spark, folder, "sms_lines", [line(d, utc(d, 17), "3", f"w{d} k x") for d in range(day, day + 5)], SMS)
+    added = [("3", f"w{d}", utc(d, 12)) for d in range(3, 28, 3)] + [("3", "k", utc(3, 12)), ("2", None, utc(28, 12))]
+    jdbc.write_jdbc(spark.createDataFrame(added, KW), url, "KEYWORDS", {"driver": driver})
+    lookup = lookup_jobs.added_between(lambda: jdbc.read_jdbc(spark, url, "KEYWORDS", {"driver": driver}))
+    read = []
+
+    def counted(after, upto):
+        rows = lookup(after, upto)
+        read.append(rows.count())
+        return rows
+
+    screen = lookup_jobs.KeywordScreen(spark, counted, run_folder(spark, "test_database_lookup"))
+    stream = stream_table(spark, folder, "sms_lines", max_files_per_trigger=1)
+    got = rows_of(screen.run(stream.select("msg_id", "received_at", "province_id", "body")))
+    assert sum(read) == len(added)
+    want = [(d, "3", w, 1, naive(d, 16)) for d in range(3, 28) for w in ("k", f"w{d}") if w == "k" or d % 3 == 0]
+    assert_same(got, want)
