@@ -21,8 +21,10 @@ from ripplet.llm.line_chunks import remove_repeated_chunks
 from ripplet.llm.near_copies import near_copies
 from ripplet.llm.packed_ids import read_packed, write_packed
 from ripplet.llm.quality import learn_quality, score_quality
+from ripplet.llm.repeated_text import remove_repeated_text
 from ripplet.llm.sharding import place_in_shards
 from ripplet.llm.topk import top_k
+from ripplet.llm.whitening import whiten
 from ripplet.session import run_folder
 from ripplet.sources.tables import read_table
 
@@ -109,3 +111,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages that an earlier document has, and how many lines went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_chunks(docs, removed_col="chunks_removed")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's place on the first four principal components, each with variance 1."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document consists of strings of 200 bytes that occur again, and what is left."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_text(docs).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
