@@ -30,17 +30,16 @@ from ripplet.session import run_folder, ship_package
 TRIGGER_BYTES = 8
 _PIECE = 1 << 20  # bytes of a long text that are hashed at a time
 _TILE = "core long, hull long, print long, size int, start int, n int"
-_ODD, _EVEN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+_RANDOM = np.random.default_rng(1).integers(1 << 62, 1 << 63, 256 + 64, np.uint64)
+_BYTE, _FACTOR = _RANDOM[:256], _RANDOM[256:] | np.uint64(1)
 
 
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hash of two strings that follow each other or overlap by a fixed length, from their hashes."""
-    out = left * _ODD
-    out += right
-    out ^= out >> np.uint64(32)
-    out *= _EVEN
-    return out
+def _mix(*hashes: np.ndarray) -> np.ndarray:
+    """Hash of a string from those of parts that cover it and always lie in the same places."""
+    out = hashes[0]
+    for more in hashes[1:]:
+        out = (out ^ (out >> np.uint64(32))) * _FACTOR[0] + more
+    return ((out ^ (out >> np.uint64(29))) * _FACTOR[1]).view(np.int64)
 
 
 class Grain:
@@ -52,29 +51,42 @@ class Grain:
         self.period = max(2, widest // 2)  # of triggers, on average
         self.unit = 1 << (length - widest + 1).bit_length() - 1  # bytes of the hashes that others are made of
 
-    def tiles(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``(core, hull, start, n)`` of the tiles that the strings starting ``at`` form, in order."""
-        names, size = _BYTE[data], 1
-        ends = np.zeros(0, np.int64)
+    def tiles(self, data: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``(core, hull, start, n)`` of the tiles that strings form which start from ``at`` up to before ``to``,
+        several runs in order."""
+        names, size, ends = _BYTE[data], 1, None
         while size < self.unit:
-            names, size = _mix(names[:-size], names[size:]), 2 * size
+            after = names[size:]
+            names = names[:-size] * _FACTOR[size.bit_length() + 1]
+            names += after
+            size *= 2
             if size == TRIGGER_BYTES:
                 ends = np.flatnonzero((names >> np.uint64(20)) % np.uint64(self.period) == 0)
-        # The first trigger that lies wholly inside each string, if any, and how far off it starts.
-        inside = np.append(ends, 1 << 60)[np.searchsorted(ends, at)]
-        alone = (inside + TRIGGER_BYTES > at + self.length) | (self.tile == 1)
-        far = np.where(alone, 0, inside - at) // self.tile
-        new = np.ones(len(at), bool)
-        new[1:] = alone[1:] | alone[:-1] | (inside[1:] != inside[:-1]) | (far[1:] != far[:-1]) | (at[1:] != at[:-1] + 1)
-        first = np.flatnonzero(new)
-        n = np.diff(np.append(first, len(at)))
-        start, alone = at[first], alone[first]
-        common = np.where(alone, start, inside[first] - far[first] * self.tile)
+        # From each trigger back to the one before it: tiles of strings that wholly hold it, then strings without one.
+        before = np.concatenate([[-1], ends[:-1]]) if len(ends) else ends
+        held = np.minimum(ends - before, self.length - TRIGGER_BYTES + 1)
+        cuts = (held + self.tile - 1) // self.tile
+        back = ranges(np.ones(len(cuts), np.int64), cuts) * self.tile
+        marks = np.zeros(len(data) + 1, bool)
+        marks[np.repeat(ends, cuts) + 1 - np.minimum(back, np.repeat(held, cuts))] = True
+        last = ends[-1] + 1 if len(ends) else 0
+        without = np.append(ends - before - held, len(data) - last)
+        marks[ranges(np.append(before + 1, last), without)] = True
+        marks[at] = True
+        inside = np.zeros(len(data) + 1, np.int8)
+        np.add.at(inside, at, 1)
+        np.add.at(inside, to, -1)
+        inside = np.cumsum(inside, dtype=np.int8).view(bool)
+        start = np.flatnonzero(marks & inside)
+        stop = np.minimum(np.append(start[1:], len(data)), to[np.searchsorted(at, start, "right") - 1])
+        trigger = np.append(ends, 1 << 60)[np.searchsorted(ends, start)]
+        alone = trigger + TRIGGER_BYTES > start + self.length
+        common = np.where(alone, start, trigger - (trigger - start) // self.tile * self.tile)
         width = np.where(alone, self.length, self.length - self.tile + 1)
-        core = _mix(_mix(names[common], names[common + width - self.unit]), width.astype(np.uint64))
-        last = start + n - 1 + self.length - self.unit
-        hull = _mix(_mix(names[start], names[(start + last) // 2]), names[last] + n.astype(np.uint64))
-        return core.view(np.int64), hull.view(np.int64), start, n
+        core = _mix(names[common], names[common + width - self.unit], width.astype(np.uint64))
+        final = stop - 1 + self.length - self.unit
+        hull = _mix(names[start], names[(start + final) // 2], names[final], (stop - start).astype(np.uint64))
+        return core, hull, start, stop - start
 
 
 def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -97,22 +109,21 @@ def _parse(texts: DataFrame, grain: Grain) -> DataFrame:
             rows, offsets = (np.array([piece[i] for piece in found]) for i in (0, 1))
             sizes = np.array([len(piece[2]) for piece in found])
             starts = run_starts(sizes)
-            # Strings that would cross the end of a text don't count.
-            at = ranges(starts, sizes - grain.length + 1)
+            at, to = starts, starts + sizes - grain.length + 1  # no string crosses the end of a text
             if narrow:
                 lists = batch.column("open")
                 listed = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
                 start, n = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                wanted = np.zeros(sizes.sum() + 1, bool)
+                runs = []
                 for piece, (row, offset, data) in enumerate(found):
                     mine = slice(*np.searchsorted(listed, [row, row + 1]))
-                    low = np.clip(start[mine] - offset, 0, len(data))
-                    high = np.clip(start[mine] + n[mine] - offset, 0, len(data))
-                    wanted[starts[piece] + ranges(low, high - low)] = True
-                at = at[wanted[at]]
+                    low = np.maximum(start[mine] - offset, 0)
+                    high = np.minimum(start[mine] + n[mine] - offset, len(data) - grain.length + 1)
+                    runs.append(starts[piece] + np.stack([low, high])[:, low < high])
+                at, to = np.concatenate(runs, 1)
             if not len(at):
                 continue
-            core, hull, start, n = grain.tiles(np.concatenate([piece[2] for piece in found]), at)
+            core, hull, start, n = grain.tiles(np.concatenate([piece[2] for piece in found]), at, to)
             piece = np.searchsorted(starts, start, "right") - 1
             row = pa.array(rows[piece])
             yield pa.RecordBatch.from_arrays(
@@ -125,7 +136,7 @@ def _parse(texts: DataFrame, grain: Grain) -> DataFrame:
 
 def _with_tiles(texts: DataFrame, tiles: DataFrame, name: str, how: str) -> DataFrame:
     """``texts`` with the array ``name`` of their ``tiles``."""
-    return texts.join(tiles.groupBy("print", "size").agg(F.collect_set(F.struct("start", "n")).alias(name)),
+    return texts.join(tiles.groupBy("print", "size").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias(name)),
                       ["print", "size"], how)
 
 
@@ -133,22 +144,26 @@ def repeated_strings(texts: DataFrame, length: int, folder: str) -> DataFrame:
     """``(print, size, start, n)``: in texts with that print and size, the ``n`` strings of ``length`` bytes
     from ``start`` on occur elsewhere, too. Results between steps are kept in ``folder``."""
     spark, found, asked = texts.sparkSession, [], texts
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     widest = 1 << max(0, (length // 3).bit_length() - 1)
     for tile in sorted({widest, max(1, widest // 8), 1}, reverse=True):
         tiles = _parse(asked, Grain(length, tile))
-        again = tiles.groupBy("core").count().where("count > 1").select("core")
-        tiles.join(again, "core", "left_semi").write.parquet(f"{folder}/tiles_{tile}")
-        tiles = spark.read.parquet(f"{folder}/tiles_{tile}")
+        # Counts are stored before they are joined, so that Spark can split the rows of a frequent core.
+        again = stored(tiles.groupBy("core").count().where("count > 1").select("core"), f"again_{tile}")
+        tiles = stored(tiles.join(again, "core", "left_semi"), f"tiles_{tile}")
         if tile == 1:
             found.append(tiles)
             break
         kinds = tiles.groupBy("core", "hull").agg(
             F.count("*").alias("copies"), F.min(F.struct("print", "size", "start", "n")).alias("one"))
-        kinds.write.parquet(f"{folder}/kinds_{tile}")
-        kinds = spark.read.parquet(f"{folder}/kinds_{tile}")
+        kinds = stored(kinds, f"kinds_{tile}")
         found.append(tiles.join(kinds.where("copies > 1"), ["core", "hull"], "left_semi"))
         # A tile that occurs once is cut up, and so is one copy of each that shares its core.
-        unsettled = kinds.where("copies = 1").select("core").distinct()
+        unsettled = stored(kinds.where("copies = 1").select("core").distinct(), f"unsettled_{tile}")
         asked = _with_tiles(texts, kinds.join(unsettled, "core", "left_semi").select("one.*"), "open", "inner")
     every = found[0]
     for tiles in found[1:]:
