@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ripplet.functions.time import MICROS_PER_SECOND, micros
 from ripplet.session import local_path, run_folder, ship_package
 from ripplet.sinks import writers
-from ripplet.sinks.batch_table import BatchTable, SnapshotTable
+from ripplet.sinks.batch_table import BatchTable, VersionedTable
 from ripplet.sources.tables import read_table, stream_table, table_schema
 from ripplet.streaming import runner
 
@@ -54,9 +54,9 @@ def device_signal_filter(spark: SparkSession, tables: str, run_id: str | None =
 def _update_mode(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
                  run_id: str | None) -> DataFrame:
     folder = run_folder(spark, job, run_id)
-    out = BatchTable(f"{folder}/updates")
+    out = VersionedTable(f"{folder}/totals", keys)
     runner.run_batches(stream, out, f"{folder}/checkpoint", output_mode="update")
-    return out.latest_per_key(spark, keys)
+    return out.read(spark)
 
 
 def device_type_running_count(spark: SparkSession, tables: str, run_id: str | None = None,
@@ -83,9 +83,9 @@ def device_stream_sql_count(spark: SparkSession, tables: str, run_id: str | None
     _readings(spark, tables, max_files_per_trigger).createOrReplaceTempView(view)
     counted = spark.sql(f"SELECT count(*) AS total FROM {view}")
     folder = run_folder(spark, "device_stream_sql_count", run_id)
-    out = SnapshotTable(f"{folder}/snapshots")
+    out = VersionedTable(f"{folder}/snapshots")
     runner.run_batches(counted, out, f"{folder}/checkpoint", output_mode="complete")
-    return out.latest_snapshot(spark)
+    return out.read(spark)
 
 
 def device_type_static_join(spark: SparkSession, tables: str, run_id: str | None = None,
@@ -143,14 +143,14 @@ def device_window_static_join(spark: SparkSession, tables: str, run_id: str | No
 
 def device_type_count_snapshots(spark: SparkSession, tables: str, run_id: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """After every batch, the complete running count per type is written as a new snapshot
-    partition; readers take the newest whole snapshot. A replayed batch rewrites its own."""
+    """After every batch, the complete running count per type is written as a snapshot that takes the
+    place of the previous one. A replayed batch rewrites its own."""
     counts = (_readings(spark, tables, max_files_per_trigger).groupBy("device_type")
               .agg(F.count(F.lit(1)).alias("total")))
     folder = run_folder(spark, "device_type_count_snapshots", run_id)
-    snapshots = SnapshotTable(f"{folder}/snapshots")
+    snapshots = VersionedTable(f"{folder}/snapshots")
     runner.run_batches(counts, snapshots, f"{folder}/checkpoint", output_mode="complete")
-    return snapshots.latest_snapshot(spark)
+    return snapshots.read(spark)
 
 
 def device_alert_readings(spark: SparkSession, tables: str, run_id: str | None = None,

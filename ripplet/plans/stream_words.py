@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ripplet.operators import words
 from ripplet.operators.running import running_total
 from ripplet.session import run_folder
-from ripplet.sinks.batch_table import BatchTable, SnapshotTable
+from ripplet.sinks.batch_table import BatchTable, VersionedTable
 from ripplet.sources.tables import stream_table
 from ripplet.streaming import runner, ticks
 
@@ -238,13 +238,13 @@ def _word_counts_stream(spark: SparkSession, tables: str, max_files_per_trigger:
 def running_word_count(spark: SparkSession, tables: str, run_id: str | None = None,
                        max_files_per_trigger: int | None = None, trigger: str = "available_now"
                        ) -> DataFrame:
-    """Running word totals; the complete table is written as a snapshot at every trigger and
-    the newest snapshot is the result."""
+    """Running word totals. Every trigger writes the totals that it changes to a table that holds the
+    newest total of each word."""
     folder = run_folder(spark, f"running_word_count/{trigger.replace(' ', '_')}", run_id)
-    snapshots = SnapshotTable(f"{folder}/snapshots")
-    runner.run_batches(_word_counts_stream(spark, tables, max_files_per_trigger), snapshots,
-                       f"{folder}/checkpoint", output_mode="complete", trigger=trigger)
-    return snapshots.latest_snapshot(spark)
+    totals = VersionedTable(f"{folder}/totals", ["word"])
+    runner.run_batches(_word_counts_stream(spark, tables, max_files_per_trigger), totals,
+                       f"{folder}/checkpoint", output_mode="update", trigger=trigger)
+    return totals.read(spark)
 
 
 def triggered_word_count(spark: SparkSession, tables: str, run_id: str | None = None,
@@ -385,12 +385,12 @@ def event_time_word_windows(spark: SparkSession, tables: str, run_id: str | None
                             max_files_per_trigger: int | None = None, length: str = "10 minutes",
                             slide: str = "5 minutes") -> DataFrame:
     """Word totals per sliding event-time window, no watermark (late rows always count);
-    the complete result table is snapshotted after every batch."""
+    each batch writes the windows that it changes to a table that holds the newest totals."""
     folder = run_folder(spark, "event_time_word_windows", run_id)
-    snapshots = SnapshotTable(f"{folder}/snapshots")
+    totals = VersionedTable(f"{folder}/totals", ["window_start", "window_end", "word"])
     counted = _window_counts(_event_words(spark, tables, max_files_per_trigger, None), length, slide)
-    runner.run_batches(counted, snapshots, f"{folder}/checkpoint", output_mode="complete")
-    return snapshots.latest_snapshot(spark)
+    runner.run_batches(counted, totals, f"{folder}/checkpoint", output_mode="update")
+    return totals.read(spark)
 
 
 def watermarked_word_windows(spark: SparkSession, tables: str, run_id: str | None = None,
