@@ -8,15 +8,18 @@ shuffled join beyond that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ripplet.functions.time import MICROS_PER_SECOND, micros
 from ripplet.session import local_path, run_folder, ship_package
 from ripplet.sinks import writers
 from ripplet.sinks.batch_table import BatchTable, VersionedTable
 from ripplet.sources.tables import read_table, stream_table, table_schema
-from ripplet.streaming import runner
+from ripplet.streaming import runner, ticks
+from ripplet.streaming.keyed import TickedState
 
 READINGS = "device_readings"
 CATALOG = "device_types"
@@ -164,6 +167,57 @@ def device_alert_readings(spark: SparkSession, tables: str, run_id: str | None =
     return _append(spark, "device_alert_readings", alerts, run_id)
 
 
+DEVICE_STATE = "struct<first_at: timestamp, last_at: timestamp, signal_at: timestamp, signal: double, gap: double>"
+
+
+def _next_device_state(state: Column, tick: Column) -> Column:
+    """A device's state after a tick: the newest real signal, and the longest time between two readings."""
+    newer = tick["signal_at"].isNotNull() & (state["signal_at"].isNull() | (
+        F.struct(tick["signal_at"], tick["signal"]) > F.struct(state["signal_at"], state["signal"])))
+    between = (micros(tick["first_at"]) - micros(state["last_at"])) / F.lit(float(MICROS_PER_SECOND))
+    return F.struct(state["first_at"].alias("first_at"), F.greatest(state["last_at"], tick["last_at"]).alias("last_at"),
+                    *[F.when(newer, tick[c]).otherwise(state[c]).alias(c) for c in ("signal_at", "signal")],
+                    F.greatest(state["gap"], tick["gap"], F.when(between > 0, between)).alias("gap"))
+
+
+def device_state_hourly(spark: SparkSession, tables: str, run_id: str | None = None,
+                        max_files_per_trigger: int | None = None, tick_seconds: float = 3600.0) -> DataFrame:
+    """At the end of every hour of arrivals, the state of every device that has ever reported: its latest
+    reading, its latest real signal, and its longest silence between two readings.
+
+    Each batch sums up a device's readings by hour, so a busy device is spread over tasks, and folds the hours
+    into the states that the batch before it left. Readings come in order of arrival; those from before a
+    device's latest one are taken for repeats, which change nothing.
+    """
+    folder = run_folder(spark, "device_state_hourly", run_id)
+    out = BatchTable(f"{folder}/out")
+    states = TickedState(f"{folder}/states", StructField("device", StringType()),
+                         StructType.fromDDL(f"state {DEVICE_STATE}")["state"].dataType, _next_device_state, tick_seconds)
+    real = F.col("signal").isNotNull() & ~F.isnan("signal")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        last = states.known(spark, batch_id).select("device", F.col("state.last_at").alias("known_until"))
+        new = (batch.select("device", "received_at", "signal").join(last, "device", "left")
+               .where("known_until is null or received_at >= known_until"))
+        new = ticks.with_tick(new, "received_at", tick_seconds)
+        before = F.lag("received_at").over(Window.partitionBy("device", "tick_end").orderBy("received_at"))
+        silence = (micros("received_at") - micros("before")) / F.lit(float(MICROS_PER_SECOND))
+        latest = F.max(F.when(real, F.struct("received_at", "signal")))
+        summaries = new.withColumn("before", before).groupBy("device", "tick_end").agg(F.struct(
+            F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"),
+            latest["received_at"].alias("signal_at"), latest["signal"].alias("signal"),
+            F.max(F.when(silence > 0, silence)).alias("gap")).alias("summary")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out.write(states.advance(summaries, batch_id).select(
+                "tick_end", "device", F.col("state.last_at").alias("last_received_at"),
+                F.col("state.signal").alias("last_signal"), F.col("state.gap").alias("longest_gap_seconds")), batch_id)
+        finally:
+            summaries.unpersist()
+
+    runner.run_batches(_readings(spark, tables, max_files_per_trigger), advance, f"{folder}/checkpoint")
+    return out.latest_per_key(spark, ["tick_end", "device"])
+
+
 def device_daily_signal_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per device type and reading date: readings, real (non-null, non-NaN) signals, their
     mean, minimum and maximum, and the devices reporting (a batch job over the whole table)."""
@@ -345,3 +399,21 @@ placed AS (
 SELECT device, device_type, min(received_at) AS started_at, max(received_at) AS ended_at,
        count(*) AS moments, max(peak) AS peak_signal
 FROM placed WHERE high GROUP BY device, device_type, run"""
+
+DEVICE_STATE_HOURLY_SQL = """
+WITH readings AS (SELECT DISTINCT device, received_at AS seen, signal,
+                         (epoch_us(received_at) // 3600000000 + 1) * 3600000000 AS tick FROM device_readings),
+times AS (
+  SELECT device, seen, min(tick) AS tick, max(signal) FILTER (WHERE NOT isnan(signal)) AS signal,
+         epoch_us(seen) - lag(epoch_us(seen)) OVER (PARTITION BY device ORDER BY seen) AS gap
+  FROM readings GROUP BY device, seen),
+per_tick AS (
+  SELECT device, tick, max(seen) AS seen, max_by(signal, seen) FILTER (WHERE signal IS NOT NULL) AS signal,
+         max(gap) AS gap FROM times GROUP BY device, tick),
+dense AS (
+  SELECT device, unnest(generate_series(min(tick), (SELECT max(tick) FROM readings), 3600000000)) AS tick
+  FROM per_tick GROUP BY device)
+SELECT make_timestamp(d.tick) AS tick_end, d.device, max(p.seen) OVER w AS last_received_at,
+       last_value(p.signal IGNORE NULLS) OVER w AS last_signal, max(p.gap) OVER w / 1000000 AS longest_gap_seconds
+FROM dense d LEFT JOIN per_tick p USING (device, tick)
+WINDOW w AS (PARTITION BY d.device ORDER BY d.tick)"""

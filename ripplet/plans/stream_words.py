@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from ripplet.operators import words
 from ripplet.operators.running import running_total
@@ -24,6 +25,7 @@ from ripplet.session import run_folder
 from ripplet.sinks.batch_table import BatchTable, VersionedTable
 from ripplet.sources.tables import stream_table
 from ripplet.streaming import runner, ticks
+from ripplet.streaming.keyed import RunningTotals
 
 LINES = "sms_lines"
 
@@ -338,30 +340,22 @@ def stateful_word_totals(spark: SparkSession, tables: str, run_id: str | None =
     """For every word occurrence, the word's running total so far, starting from seeded totals
     (hello = 1, world = 1 by default). Order within a batch: arrival time, msg_id, position.
 
-    Each batch numbers a word's occurrences within a minute of arrivals and keeps them by batch id; the
-    totals that earlier minutes and batches reached are added on reading, from one row for each word and
-    minute. So no task holds all occurrences of a frequent word.
+    Each batch starts from the totals that the batch before it left, and cuts a word's occurrences into minutes
+    of arrivals. So no task holds all occurrences of a frequent word.
     """
     seed = {"hello": 1, "world": 1} if seed is None else seed
     folder = run_folder(spark, "stateful_word_totals", run_id)
     out = BatchTable(f"{folder}/out")
+    totals = RunningTotals(spark, f"{folder}/totals", StructField("word", StringType()), seed)
 
     def number(batch: DataFrame, batch_id: int) -> None:
         found = words.word_occurrences(batch, keep=["msg_id", "received_at"], position=True)
         found = ticks.with_tick(found, "received_at", 60, "minute")
-        in_order = Window.partitionBy("word", "minute").orderBy("received_at", "msg_id", "position")
-        out.write(found.select("msg_id", "position", "word", "minute",
-                               F.row_number().over(in_order).alias("place")), batch_id)
+        numbered = totals.number(found, "minute", ["received_at", "msg_id", "position"], batch_id)
+        out.write(numbered.select("msg_id", "position", "word", "total"), batch_id)
 
     runner.run_batches(_stream(spark, tables, max_files_per_trigger), number, f"{folder}/checkpoint")
-    placed, part = out.read(spark), ["word", "batch_id", "minute"]
-    earlier = Window.partitionBy("word").orderBy("batch_id", "minute").rowsBetween(Window.unboundedPreceding, -1)
-    reached = placed.groupBy(*part).agg(F.max("place").alias("n")).select(
-        *part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    seeds = spark.createDataFrame(list(seed.items()), "word string, seed long")
-    reached = reached.join(seeds, "word", "left").withColumn("before", F.col("before") + F.coalesce("seed", F.lit(0)))
-    return placed.join(reached, part).select(
-        "msg_id", "position", "word", (F.col("before") + F.col("place")).alias("total"))
+    return out.rows(spark)
 
 
 # --------------------------------------------------------------------------------------------

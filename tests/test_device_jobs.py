@@ -20,6 +20,7 @@ CASES = [
     (dj.device_partition_writer, dj.DEVICE_ROWS_SQL),
     (dj.device_alert_readings, dj.DEVICE_ALERT_READINGS_SQL),
     (dj.device_daily_signal_stats, dj.DEVICE_DAILY_SIGNAL_STATS_SQL),
+    (dj.device_state_hourly, dj.DEVICE_STATE_HOURLY_SQL),
 ]
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ripplet.plans import ad_jobs, event_jobs, spam_jobs, stream_words
+from ripplet.plans import ad_jobs, device_jobs, event_jobs, spam_jobs, stream_words
 from ripplet.session import run_folder
 from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.streams import add_batch, add_frame_batches, new_tables_folder
@@ -135,6 +135,18 @@ def test_arrival_joins_do_not_depend_on_batch_cuts(spark):
         assert {r[2:]: cut.count(r) for r in cut} == {(50, 50): 4, (9000, 9000): 1}
 
 
+def test_arrival_joins_write_each_pair_in_the_batch_that_completes_it(spark):
+    folder, run = new_tables_folder(spark), run_id_of(spark)
+    # Made-up rows: the second click comes after a restart, in the tick of the first impression.
+    add_batch(spark, folder, "ad_impressions", [(1, "x", at(10), at(10)), (2, "y", at(20), at(20))], IMP)
+    add_batch(spark, folder, "ad_clicks", [(1, "x", at(30), at(30))], CLK)
+    assert len(rows_of(ad_jobs.ad_tick_join(spark, folder, run))) == 1
+    add_batch(spark, folder, "ad_clicks", [(2, "x", at(40), at(40)), (3, "x", at(4000), at(4000))], CLK)
+    assert sorted(r[2:] for r in rows_of(ad_jobs.ad_tick_join(spark, folder, run))) == [(1, 1), (1, 2)]
+    written = spark.read.parquet(f"{run_folder(spark, 'ad_tick_join', run)}/out")
+    assert len({(r["batch_id"], r["click_id"]) for r in written.collect()}) == written.count() == 2
+
+
 def test_spam_free_messages_survive_a_restart(spark):
     folder, run = new_tables_folder(spark), run_id_of(spark)
     # Made-up messages and keywords.
@@ -231,3 +243,14 @@ def test_batch_failing_after_its_write_is_not_counted_twice(spark):
     assert_same(rows_of(job.counts()), [(at(1).replace(tzinfo=None), "x", 1),
                                         (at(2).replace(tzinfo=None), "x", 1)])
     assert [r[1:] for r in rows_of(job.dropped().orderBy("tick_end"))] == [(1, 1), (1, 2)]
+
+
+def test_device_states_survive_batch_cuts_and_a_restart(spark, odd_tables):
+    folder, run = new_tables_folder(spark), run_id_of(spark)
+    table, con = spark.read.parquet(f"{odd_tables}/device_readings.parquet"), duck(odd_tables)
+    middle = table.select(F.percentile_approx("received_at", 0.5)).first()[0]
+    add_frame_batches(spark, folder, "device_readings", table.where(F.col("received_at") < F.lit(middle)), "received_at", 2)
+    device_jobs.device_state_hourly(spark, folder, run, max_files_per_trigger=1)
+    add_frame_batches(spark, folder, "device_readings", table.where(F.col("received_at") >= F.lit(middle)), "received_at", 2)
+    got = rows_of(device_jobs.device_state_hourly(spark, folder, run, max_files_per_trigger=1))
+    assert_same(got, sql_rows(con, device_jobs.DEVICE_STATE_HOURLY_SQL))
