@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripplet.session import ship_package
+from ripplet.session import run_folder, ship_package
 
 QUERY_BYTES = 4 << 20  # of query vectors that are sent to the executors at a time
 _TOGETHER = 256
@@ -89,16 +89,18 @@ def search_shard(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64, id_col: str = "vec_id",
-          vector_col: str = "embedding") -> DataFrame:
+          vector_col: str = "embedding", block_bytes: int = QUERY_BYTES) -> DataFrame:
     """``(query_id, rank, id, score)``: for every row of ``queries``, the ``k`` rows of ``vectors``
     with the highest inner product, among those with another id (all, if there are fewer).
 
     Components count as ``floor(scale * x)``. Equal scores are ranked by id. Rows without an id, and
     vectors that are null or hold null or non-finite components, take no part; missing components are
     0. Of queries with equal ids, the one with the largest vector counts. Queries pass in blocks of
-    bounded size, each searched in all vectors where they lie.
+    at most about ``block_bytes``, each searched in all vectors where they lie; its result is written before the next
+    one is read, so the driver holds one block at a time.
     """
     ship_package(vectors.sparkSession)
+    folder = run_folder(vectors.sparkSession, "top_k")
 
     def columns(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")
@@ -106,7 +108,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
 
     asked = columns(queries).groupBy("id").agg(F.max("vector").alias("vector"))
     size = asked.agg(F.sum(F.size("vector") * 8 + 8)).first()[0] or 0
-    blocks = size // QUERY_BYTES + 1
+    blocks = size // block_bytes + 1
 
     def search(query_ids: np.ndarray, wanted: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +123,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
                                               "score": best.score[query, rank].astype(np.int64)})
         return run
 
-    found = None
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     for block in range(blocks):
         table = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         rows, values = quantized(pa.concat_arrays(table.column("vector").chunks)
                                  if len(table) else pa.array([], pa.list_(pa.float32())), scale)
         ids = table.column("id").to_numpy()[rows].astype(np.int64)
-        part = columns(vectors).mapInArrow(search(ids, values), "query_id long, id long, score long")
-        found = part if found is None else found.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(id_col), "score")
+        found = columns(vectors).mapInArrow(search(ids, values), "query_id long, id long, score long")
+        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", "rank", F.col("id").alias(id_col), "score").write.mode("append").parquet(folder)
+    return vectors.sparkSession.read.parquet(folder)
