@@ -13,7 +13,6 @@ are exact.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ from ripplet.session import ship_package
 UNDETERMINED = "und"
 ORDER = 3  # bytes of context at most
 GAP = ord(" ")
-_LETTER = re.compile(r"[^\W\d_]")
 # Other ASCII bytes than letters become a gap; letters and the bytes of longer characters stay.
 _FOLD = bytes(b if 97 <= b <= 122 or b >= 128 else GAP for b in range(256))
 _WINDOW = 1 << 20
@@ -168,8 +166,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str
     (all, if fewer), chosen by a hash of key and text. Rows without a label or text are ignored.
 
     What reaches the driver is at most one row for each language and sequence of four folded bytes,
-    however large the table is. Sequences seen once are left out where a language has more texts than
-    are learned from.
+    however large the table is.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
@@ -184,9 +181,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str
         share = F.when(F.col("label") == label,
                        int(min(1.0, rows_per_language / count) * 1_000_000)).otherwise(share)
     languages = sorted(sizes)
-    few = [label for label, count in sizes.items() if count <= rows_per_language]
-    grams = gram_counts(rows.where(draw < share), "text", "label").where(
-        (F.col("n") > 1) | F.col("label").isin(few)).toPandas()
+    grams = gram_counts(rows.where(draw < share), "text", "label").toPandas()
     index = grams["label"].map({x: i for i, x in enumerate(languages)})
     return ContextTrees(languages, np.column_stack([index, grams["gram"], grams["n"]]))
 
@@ -199,7 +194,7 @@ def _judge(texts: list[str | None], trees: ContextTrees) -> tuple[list[str], np.
     best = bits.argmin(1)
     least = bits[np.arange(len(texts)), best]
     score = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-    known = np.array([bool(t) and _LETTER.search(t) is not None for t in texts], bool)
+    known = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
     names = [trees.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
     return names, np.where(known, score, 0.0), least / np.maximum(lengths, 1)
 

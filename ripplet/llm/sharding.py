@@ -48,7 +48,8 @@ def lookup_table(spark: SparkSession, shards: list[str], slots: int = SLOTS) ->
 
 def place_in_shards(rows: DataFrame, shards: list[str], key_cols: list[str], slots: int = SLOTS,
                     slot_col: str = "slot", shard_col: str = "shard") -> DataFrame:
-    """``rows`` with the ``slot`` and ``shard`` that each row's key falls to.
+    """``rows`` with the ``slot`` and ``shard`` that each row's key falls to, in place of columns with
+    those names.
 
     Rows with equal keys go to the same shard, and null is a key like any other. So a key should tell
     rows apart: with the text beside the id, repeated or missing ids don't overload a shard. The table
@@ -57,5 +58,6 @@ def place_in_shards(rows: DataFrame, shards: list[str], key_cols: list[str], slo
     table = F.broadcast(lookup_table(rows.sparkSession, shards, slots).withColumnsRenamed(
         {"slot": slot_col, "shard": shard_col}))
     slot = F.pmod(F.xxhash64(*key_cols), F.lit(slots)).cast("int")
-    return rows.withColumn(slot_col, slot).join(table, slot_col, "left").select(
-        *rows.columns, slot_col, shard_col)
+    others = [c for c in rows.columns if c not in (slot_col, shard_col)]
+    return rows.select(slot.alias(slot_col), *[F.col(f"`{c}`") for c in others]).join(table, slot_col, "left").select(
+        *[F.col(f"`{c}`") for c in others], slot_col, shard_col)
