@@ -4,8 +4,11 @@ a custom replayable line feed, and message topics."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ripplet.session import local_path, run_folder
 from ripplet.sinks.batch_table import BatchTable
@@ -24,6 +27,33 @@ def new_file_lines(spark: SparkSession, folder: str, since_ms: int, run_id: str
     return out.rows(spark)
 
 
+class ArrivingLines:
+    """A running stream of the lines of text files that arrive in ``folder`` after it was first started.
+
+    Files that are there at the first start are skipped. A run that is started again with its ``run_id``
+    goes on where it stopped, with the files that came in the meantime.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None):
+        self.spark, run = spark, run_folder(spark, "text_file_stream", run_id)
+        started = BatchTable(f"{run}/started", StructType([StructField("since_ms", LongType())]))
+        since_ms = started.rows(spark).agg(F.min("since_ms")).first()[0]
+        if since_ms is None:
+            since_ms = int(time.time() * 1000)
+            started.write(spark.range(1).select(F.lit(since_ms).cast("long").alias("since_ms")), 0)
+        stream = files.stream_new_text_files(spark, folder, since_ms)
+        self.out = BatchTable(f"{run}/out", stream.schema)
+        self.query = runner.start(stream.writeStream.foreachBatch(self.out), f"{run}/checkpoint", "default")
+
+    def stop(self) -> DataFrame:
+        """Read what has arrived so far, end the stream and return all lines."""
+        try:
+            self.query.processAllAvailable()
+        finally:
+            self.query.stop()
+        return self.out.rows(self.spark)
+
+
 def feed_lines(spark: SparkSession, feed_path: str, run_id: str | None = None,
                rows_per_partition: int = 100_000,
                fail_once_at: int | None = None, max_restarts: int = 3) -> DataFrame:

@@ -162,3 +162,35 @@ def test_database_lookup_is_read_once_a_row(spark):
     assert sum(read) == len(added)
     want = [(d, "3", w, 1, naive(d, 16)) for d in range(3, 28) for w in ("k", f"w{d}") if w == "k" or d % 3 == 0]
     assert_same(got, want)
+
+
+def test_database_ranges_hold_equal_shares_of_a_skewed_key(spark):
+    from ripplet.sources import jdbc
+    url, driver = "jdbc:derby:memory:ranges_test;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    keys = [(i,) for i in range(900)] + [(i << 40,) for i in range(1, 101)] + [(None,)]  # made up
+    jdbc.write_jdbc(spark.createDataFrame(keys, "K long"), url, "KEYS", driver)
+    rows = jdbc.read_jdbc_in_ranges(spark, url, "KEYS", "K", 5, driver)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and sum(sizes) == len(keys) and max(sizes) <= 2 * len(keys) / 5
+    assert {r["K"] for r in rows.collect()} == {k for k, in keys}
+
+
+def test_text_files_that_arrive_while_the_stream_runs(spark):
+    folder = local_path(run_folder(spark, "test_arriving"))
+    run = run_folder(spark, "test_arriving_run").rsplit("/", 1)[1]
+    os.makedirs(folder)
+
+    def arrive(name, text):
+        with open(os.path.join(folder, f".{name}"), "w") as f:
+            f.write(text)
+        os.rename(os.path.join(folder, f".{name}"), os.path.join(folder, name))
+
+    arrive("old.txt", "old\n")
+    time.sleep(0.01)
+    lines = source_jobs.ArrivingLines(spark, folder, run)
+    arrive("a.txt", "a\n\n")
+    lines.query.processAllAvailable()
+    arrive("b.txt", " b\n")
+    assert sorted(rows_of(lines.stop())) == [("",), (" b",), ("a",)]
+    arrive("c.txt", "c\n")  # while no stream runs
+    assert sorted(rows_of(source_jobs.ArrivingLines(spark, folder, run).stop())) == [("",), (" b",), ("a",), ("c",)]
