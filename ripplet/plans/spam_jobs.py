@@ -7,10 +7,11 @@ compared exactly. Rows with the same ``msg_id`` are copies of one message.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplet.functions.text import split_words
+from ripplet.functions.time import MICROS_PER_SECOND, micros
 from ripplet.session import run_folder
 from ripplet.sinks.batch_table import BatchTable
 from ripplet.sources.tables import read_table, stream_table
@@ -47,6 +48,42 @@ def spam_sender_report(spark: SparkSession, tables: str) -> DataFrame:
         F.max(F.when(F.col("turn") == 0, F.col("received_at"))).alias("last_spam_at"))
 
 
+def spam_keyword_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of a province's spam that aren't on its keyword list yet: how often they stand in its spam and in its
+    other messages, and ``lift``, how many times more frequent they are in spam (null if only spam has them)."""
+    keywords = read_table(spark, tables, KEYWORDS)
+    lines = read_table(spark, tables, LINES).join(
+        keywords.where("name is not null").select(F.col("id").alias("province_id")), "province_id", "left_semi")
+    judged = with_spam_words(lines.dropDuplicates(["msg_id"]), keywords)
+    words = judged.select("province_id", (F.size("spam_words") > 0).alias("spam"), F.explode(split_words("body")).alias("word"))
+    counts = words.groupBy("province_id", "word").agg(F.count_if("spam").alias("spam_count"),
+                                                      F.count_if(~F.col("spam")).alias("other_count"))
+    whole = counts.groupBy("province_id").agg(F.sum("spam_count").alias("_spam"), F.sum("other_count").alias("_other"))
+    listed = keywords.select(F.col("id").alias("province_id"), F.col("name").alias("word"))
+    lift = (F.col("spam_count") / F.col("_spam")) / F.nullif(F.col("other_count") / F.nullif("_other", F.lit(0)), F.lit(0.0))
+    return counts.where("spam_count > 0").join(listed, ["province_id", "word"], "left_anti").join(
+        whole, "province_id").select("province_id", "word", "spam_count", "other_count", lift.alias("lift"))
+
+
+def sender_peak_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sender, the most messages within any 60 minutes and when those began (the earliest, on a tie).
+
+    A sender's messages are cut into hours of the clock, each with a copy of the next one, which a span that
+    starts in it can reach. So a gateway with a tenth of all messages is spread over tasks.
+    """
+    hour = 3600 * MICROS_PER_SECOND
+    times = (read_table(spark, tables, LINES).where(F.col("sender").isNotNull()).select("msg_id", "sender", "received_at")
+             .dropDuplicates(["msg_id"]).groupBy("sender", micros("received_at").alias("at")).agg(F.count("*").alias("n")))
+    rows = times.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("early")).withColumn(
+        "hour", F.floor(F.col("at") / hour) - F.col("early"))
+    span = Window.partitionBy("sender", "hour").orderBy("at").rangeBetween(0, hour - 1)
+    spans = rows.withColumn("messages", F.sum("n").over(span)).where("early = 0")
+    peak = F.max(F.struct("messages", (-F.col("at")).alias("before")))
+    return spans.groupBy("sender").agg(peak.alias("peak")).select(
+        "sender", F.col("peak.messages").alias("peak_messages"),
+        F.timestamp_micros(-F.col("peak.before")).alias("peak_started_at"))
+
+
 def spam_free_messages(spark: SparkSession, tables: str, run_id: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The stream's messages without repeats and without spam, all columns as received.
@@ -94,3 +131,23 @@ FROM messages m LEFT JOIN hits h USING (msg_id) WHERE m.sender IS NOT NULL GROUP
 SPAM_FREE_MESSAGES_SQL = f"""{_JUDGED_SQL}
 SELECT msg_id, received_at, sent_at, sender, province_id, body
 FROM messages WHERE msg_id NOT IN (SELECT msg_id FROM hits)"""
+
+SPAM_KEYWORD_SUGGESTIONS_SQL = f"""{_JUDGED_SQL},
+counts AS (
+  SELECT province_id, word, count(*) FILTER (WHERE msg_id IN (SELECT msg_id FROM hits)) AS spam_count,
+         count(*) - spam_count AS other_count
+  FROM words GROUP BY province_id, word),
+whole AS (SELECT province_id, sum(spam_count) AS s, sum(other_count) AS o FROM counts GROUP BY province_id)
+SELECT province_id, word, spam_count, other_count,
+       CASE WHEN other_count > 0 THEN (spam_count / s) / (other_count / o) END AS lift
+FROM counts JOIN whole USING (province_id)
+WHERE spam_count > 0 AND NOT EXISTS (SELECT 1 FROM spam_keywords k WHERE k.id = province_id AND k.name = word)"""
+
+SENDER_PEAK_HOUR_SQL = """
+WITH spans AS (
+  SELECT sender, received_at, count(*) OVER (
+           PARTITION BY sender ORDER BY received_at
+           RANGE BETWEEN CURRENT ROW AND INTERVAL 3599999999 MICROSECONDS FOLLOWING) AS messages
+  FROM (SELECT DISTINCT msg_id, sender, received_at FROM sms_lines) WHERE sender IS NOT NULL)
+SELECT DISTINCT ON (sender) sender, messages AS peak_messages, received_at AS peak_started_at
+FROM spans ORDER BY sender, messages DESC, received_at"""

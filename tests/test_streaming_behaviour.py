@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ripplet.plans import ad_jobs, device_jobs, event_jobs, spam_jobs, stream_words
+from ripplet.plans import ad_jobs, device_jobs, event_jobs, lateness_jobs, spam_jobs, stream_words
 from ripplet.session import run_folder
 from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.streams import add_batch, add_frame_batches, new_tables_folder
@@ -254,3 +254,13 @@ def test_device_states_survive_batch_cuts_and_a_restart(spark, odd_tables):
     add_frame_batches(spark, folder, "device_readings", table.where(F.col("received_at") >= F.lit(middle)), "received_at", 2)
     got = rows_of(device_jobs.device_state_hourly(spark, folder, run, max_files_per_trigger=1))
     assert_same(got, sql_rows(con, device_jobs.DEVICE_STATE_HOURLY_SQL))
+
+
+def test_traffic_revisions_survive_batch_cuts_and_a_restart(spark, odd_tables):
+    folder, run = new_tables_folder(spark), run_id_of(spark)
+    table, con = spark.read.parquet(f"{odd_tables}/sms_lines.parquet"), duck(odd_tables)
+    middle = table.select(F.percentile_approx("received_at", 0.5)).first()[0]
+    for part in (F.col("received_at") < F.lit(middle), F.col("received_at") >= F.lit(middle)):
+        add_frame_batches(spark, folder, "sms_lines", table.where(part), "received_at", 2)
+        got = rows_of(lateness_jobs.hourly_traffic_revisions(spark, folder, run, max_files_per_trigger=1))
+    assert_same(got, sql_rows(con, lateness_jobs.HOURLY_TRAFFIC_REVISIONS_SQL))
