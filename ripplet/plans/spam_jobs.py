@@ -7,31 +7,39 @@ compared exactly. Rows with the same ``msg_id`` are copies of one message.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ripplet.functions.text import split_words
 from ripplet.functions.time import MICROS_PER_SECOND, micros
 from ripplet.session import run_folder
-from ripplet.sinks.batch_table import BatchTable
-from ripplet.sources.tables import read_table, stream_table
+from ripplet.sinks.batch_table import BatchTable, VersionedTable
+from ripplet.sources.tables import read_table, stream_table, table_schema
 from ripplet.streaming import runner, state
 
 LINES = "sms_lines"
 KEYWORDS = "spam_keywords"
 
 
-def with_spam_words(lines: DataFrame, keywords: DataFrame) -> DataFrame:
+def with_spam_words(lines: DataFrame, keywords: DataFrame, as_of: str | None = None,
+                    screened: str | None = None) -> DataFrame:
     """``lines`` with ``spam_words``: the distinct keywords of the line's province among its words.
 
     The keywords of a province travel as one array, so lines are neither split into rows nor
-    shuffled by word.
+    shuffled by word. With ``as_of``, a time column of the lines, only keywords added by then count. ``screened``
+    names a further column: whether the province is in the lookup at all.
     """
-    listed = (keywords.where(F.col("id").isNotNull() & F.col("name").isNotNull())
-              .groupBy(F.col("id").alias("province_id")).agg(F.collect_set("name").alias("_listed")))
-    hits = F.array_intersect(split_words("body"), F.col("_listed"))
+    since = keywords.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("province_id"), "name").agg(
+        F.min("added_at").alias("added_at"))
+    entry = F.when(F.col("name").isNotNull(), F.struct("name", "added_at"))
+    listed = since.groupBy("province_id").agg(F.map_from_entries(F.collect_list(entry)).alias("_listed"))
+    hits = F.array_intersect(split_words("body"), F.map_keys("_listed"))
+    if as_of:
+        hits = F.filter(hits, lambda word: F.element_at("_listed", word) <= F.col(as_of))
+    known = [F.col("_listed").isNotNull().alias(screened)] if screened else []
     return lines.join(listed, "province_id", "left").select(
-        *lines.columns, F.coalesce(hits, F.array().cast("array<string>")).alias("spam_words"))
+        *lines.columns, F.coalesce(hits, F.array().cast("array<string>")).alias("spam_words"), *known)
 
 
 def spam_sender_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,6 +118,105 @@ def spam_free_messages(spark: SparkSession, tables: str, run_id: str | None = No
     return passed.rows(spark)
 
 
+class SpamFilter:
+    """The filter as a service: it watches a folder in which every day's messages arrive, and counts what it does.
+
+    The files of a day arrive together, as one subfolder that is moved into place, and make one batch. Copies of a
+    message are equal in all columns, so they lie in the same day. ``metrics`` can be read while the filter runs. The
+    counts are gathered in the pass that writes the judged messages, and are kept by batch, so a batch that
+    is replayed replaces its counts.
+    """
+
+    def __init__(self, spark: SparkSession, arrivals: str, schema: StructType, keywords: DataFrame,
+                 run_id: str | None = None):
+        folder = run_folder(spark, "spam_filter", run_id)
+        self.spark, self.keywords = spark, keywords
+        self.judged = BatchTable(f"{folder}/judged")
+        self.counts = BatchTable(f"{folder}/counts", StructType.fromDDL(
+            "day date, lines bigint, copies bigint, spam bigint, passed bigint, unscreened bigint"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(arrivals)
+        self.query = runner.start(stream.writeStream.foreachBatch(self._sort_out), f"{folder}/checkpoint", "default")
+
+    def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
+        row = F.struct(*[c for c in batch.columns if c != "msg_id"])
+        messages = batch.groupBy("msg_id").agg(F.any_value(row).alias("row"), F.count("*").alias("rows")).select(
+            "msg_id", "row.*", "rows")
+        spam, seen = F.size("spam_words") > 0, Observation()
+        self.judged.write(with_spam_words(messages, self.keywords, screened="screened").observe(
+            seen, F.min(F.to_date("received_at")).alias("day"), F.max(F.to_date("received_at")).alias("last_day"),
+            F.sum("rows").alias("lines"), F.sum(F.col("rows") - 1).alias("copies"), F.count_if(spam).alias("spam"),
+            F.count_if(~spam).alias("passed"), F.count_if(~spam & ~F.col("screened")).alias("unscreened")), batch_id)
+        counts = seen.get
+        if counts["day"] != counts["last_day"]:
+            raise ValueError(f"messages of {counts['day']} and {counts['last_day']} arrived together")
+        if counts["day"]:
+            self.counts.write(self.spark.createDataFrame(
+                [tuple(counts[c] for c in self.counts.schema.names)], self.counts.schema), batch_id)
+
+    def catch_up(self) -> None:
+        """Wait until all messages that have arrived are sorted out."""
+        self.query.processAllAvailable()
+
+    def metrics(self) -> DataFrame:
+        """Per day so far: all rows, repeated copies, spam, passed messages, and those of them whose
+        province has no keyword list."""
+        return self.counts.rows(self.spark)
+
+    def stop(self) -> None:
+        self.query.stop()
+
+
+BLOCK_AT = 3  # spam messages
+
+
+def spam_sender_blocking(spark: SparkSession, tables: str, run_id: str | None = None,
+                         max_files_per_trigger: int | None = None, block_at: int = BLOCK_AT) -> DataFrame:
+    """Blocks senders at their third spam message and holds back what they send afterwards. Returns per blocked
+    sender when and by which message they were blocked, and how many messages came after it.
+
+    A keyword counts from the time it was added. Per sender, the state keeps the first ``block_at`` spam messages
+    by time of arrival, so a restart goes on from there. Messages held back are set aside in the run
+    folder's ``held`` table, the others go to ``passed``. Should an earlier batch have passed a message before older
+    spam turned up, the message counts as held back all the same: so the cut into batches changes nothing.
+    """
+    folder = run_folder(spark, "spam_sender_blocking", run_id)
+    schema = table_schema(spark, tables, LINES)
+    passed, held = BatchTable(f"{folder}/passed", schema), BatchTable(f"{folder}/held", schema)
+    first_spam = VersionedTable(f"{folder}/first_spam", ["sender", "place"], schema=StructType.fromDDL(
+        "sender string, place int, received_at timestamp, msg_id bigint"))
+    keywords = read_table(spark, tables, KEYWORDS)
+    place = F.row_number().over(Window.partitionBy("sender").orderBy("received_at", "msg_id"))
+
+    def blocks() -> DataFrame:
+        return first_spam.read(spark).where(F.col("place") == block_at).select(
+            "sender", F.col("received_at").alias("blocked_at"), F.col("msg_id").alias("blocking_msg_id"))
+
+    after_block = F.struct("received_at", "msg_id") > F.struct("blocked_at", "blocking_msg_id")
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        judged = with_spam_words(batch, keywords, as_of="received_at").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            spam = judged.where((F.size("spam_words") > 0) & F.col("sender").isNotNull())
+            known = first_spam.read(spark, before=batch_id).join(spam.select("sender"), "sender", "left_semi")
+            # The limit on the place also applies before the shuffle, so a busy sender's spam isn't gathered.
+            first_spam.write(spam.select("sender", "received_at", "msg_id").unionByName(known.drop("place"))
+                             .withColumn("place", place).where(F.col("place") <= block_at)
+                             .select(*first_spam.schema.names), batch_id)
+            sorted_out = judged.join(blocks(), "sender", "left").withColumn("_held", F.coalesce(after_block, F.lit(False)))
+            held.write(sorted_out.where("_held").select(*schema.names), batch_id)
+            passed.write(sorted_out.where("not _held").select(*schema.names), batch_id)
+        finally:
+            judged.unpersist()
+
+    stream = stream_table(spark, tables, LINES, max_files_per_trigger=max_files_per_trigger)
+    with state.rocksdb_state(spark):
+        runner.run_batches(stream.dropDuplicates(["msg_id"]), screen, f"{folder}/checkpoint")
+    sent = held.rows(spark).unionByName(passed.rows(spark)).select("sender", "received_at", "msg_id")
+    late = sent.join(blocks(), "sender").where(after_block).groupBy("sender").agg(F.count("*").alias("held_back"))
+    return blocks().join(late, "sender", "left").select(
+        "sender", "blocked_at", "blocking_msg_id", F.coalesce("held_back", F.lit(0)).alias("held_back"))
+
+
 # The results of the jobs above over whole tables, as SQL (DuckDB).
 _JUDGED_SQL = """
 WITH messages AS (SELECT DISTINCT ON (msg_id) * FROM sms_lines),
@@ -151,3 +258,23 @@ WITH spans AS (
   FROM (SELECT DISTINCT msg_id, sender, received_at FROM sms_lines) WHERE sender IS NOT NULL)
 SELECT DISTINCT ON (sender) sender, messages AS peak_messages, received_at AS peak_started_at
 FROM spans ORDER BY sender, messages DESC, received_at"""
+
+SPAM_FILTER_METRICS_SQL = f"""{_JUDGED_SQL},
+judged AS (
+  SELECT received_at::DATE AS day, msg_id IN (SELECT msg_id FROM hits) AS spam,
+         coalesce(province_id IN (SELECT id FROM spam_keywords), false) AS screened
+  FROM messages)
+SELECT day, any_value(l.lines) AS lines, any_value(l.lines) - count(*) AS copies, count(*) FILTER (WHERE spam) AS spam,
+       count(*) FILTER (WHERE NOT spam) AS passed, count(*) FILTER (WHERE NOT spam AND NOT screened) AS unscreened
+FROM judged JOIN (SELECT received_at::DATE AS day, count(*) AS lines FROM sms_lines GROUP BY ALL) l USING (day)
+GROUP BY day"""
+
+SPAM_SENDER_BLOCKING_SQL = f"""{_JUDGED_SQL},
+spam AS (
+  SELECT m.sender, m.received_at, m.msg_id, row_number() OVER (PARTITION BY m.sender ORDER BY m.received_at, m.msg_id) AS place
+  FROM messages m WHERE m.sender IS NOT NULL AND EXISTS (
+    SELECT 1 FROM words w JOIN spam_keywords k ON k.id = w.province_id AND k.name = w.word
+    WHERE w.msg_id = m.msg_id AND k.added_at <= m.received_at))
+SELECT s.sender, s.received_at AS blocked_at, s.msg_id AS blocking_msg_id, count(m.msg_id) AS held_back
+FROM spam s LEFT JOIN messages m ON m.sender = s.sender AND (m.received_at, m.msg_id) > (s.received_at, s.msg_id)
+WHERE s.place = 3 GROUP BY ALL"""
