@@ -17,6 +17,7 @@ from ripplet.functions.time import MICROS_PER_SECOND, micros
 from ripplet.session import local_path, run_folder, ship_package
 from ripplet.sinks import writers
 from ripplet.sinks.batch_table import BatchTable, VersionedTable
+from ripplet.sinks.committed import read_committed, write_committed
 from ripplet.sources.tables import read_table, stream_table, table_schema
 from ripplet.streaming import runner, ticks
 from ripplet.streaming.keyed import TickedState
@@ -279,6 +280,14 @@ def device_partition_writer(spark: SparkSession, tables: str, run_id: str | None
             .json(received))
 
 
+def device_committed_batches(spark: SparkSession, tables: str, run_id: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Write the stream through a sink in which each batch appears whole or not at all, and read it back."""
+    folder = run_folder(spark, "device_committed_batches", run_id)
+    write_committed(_readings(spark, tables, max_files_per_trigger), f"{folder}/out", f"{folder}/checkpoint")
+    return read_committed(spark, f"{folder}/out", table_schema(spark, tables, READINGS))
+
+
 def type_count_messages(spark: SparkSession, tables: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count per type as ``key, value`` messages: key = device_type, value = JSON with

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,28 +54,27 @@ class JsonLinesPartitionWriter:
     partition, opened once and closed once per (partition, batch).
 
     Files are named by batch id and partition id and written whole, so a replayed batch
-    rewrites the same files instead of adding rows twice. ``folder`` must be a path that every
-    executor can write to (a shared mount).
+    rewrites the same files instead of adding rows twice. ``folder`` is a path or address on any shared
+    file system that Arrow can reach.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        batch_dir = os.path.join(self.folder, f"batch_id={epoch_id}")
-        os.makedirs(batch_dir, exist_ok=True)
-        self.final = os.path.join(batch_dir, f"part-{partition_id:05d}.jsonl")
-        self.temp = f"{self.final}.inprogress"
-        self.handle = open(self.temp, "w", encoding="utf-8")
+        self.files, folder = FileSystem.from_uri(self.folder)
+        self.files.create_dir(f"{folder}/batch_id={epoch_id}")
+        self.final = f"{folder}/batch_id={epoch_id}/part-{partition_id:05d}.jsonl"
+        self.handle = self.files.open_output_stream(f"{self.final}.inprogress", buffer_size=1 << 20)
         return True
 
     def process(self, row) -> None:
-        self.handle.write(json.dumps(row.asDict(), default=_json_value) + "\n")
+        self.handle.write((json.dumps(row.asDict(), default=_json_value) + "\n").encode())
 
     def close(self, error) -> None:
         self.handle.close()
         if error is None:
-            os.replace(self.temp, self.final)
+            self.files.move(f"{self.final}.inprogress", self.final)
 
 
 def _json_value(v):
