@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplet.llm.batches import ranges, run_starts, sums_by_run, text_slices
-from ripplet.session import ship_package
+from ripplet.session import run_folder, ship_package
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
               for b in range(256))
@@ -194,12 +194,13 @@ def _phrase_blocks(benchmark: DataFrame, item_col: str, text_col: str, window: i
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", window: int = 10, keep: dict[str, Column] | None = None,
-               block_bytes: int = 2 << 20, cut: bool = False) -> DataFrame:
+               block_bytes: int = 2 << 20, blocks_a_pass: int = 8, cut: bool = False) -> DataFrame:
     """Every row's ``n_words``, ``spans`` (merged runs of hit words: start, end, start, end, ...) and
     ``items`` (benchmark items with a phrase in the text), beside the columns in ``keep``.
 
     Null and empty texts have no words. Items without an id are searched but not listed. A benchmark
-    of any size passes in blocks, each over all texts; only a block at a time is held in memory.
+    of any size passes in blocks, each over all texts. After ``blocks_a_pass`` of them the texts are written to the
+    run's folder with what was found, so that no task and no plan holds more blocks than that.
     ``cut`` also returns the text without its hit words as ``_text``.
     """
     ship_package(docs.sparkSession)
@@ -235,13 +236,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
         return run
 
     blocks = _phrase_blocks(benchmark, item_col, item_text_col, window, block_bytes)
-    phrases = next(blocks)
+    phrases, done, folder = next(blocks), 0, run_folder(docs.sparkSession, "benchmark_leaks")
     while phrases is not None:
         following = next(blocks, None)
         last = following is None
         text_too = cut or not last
         rows = rows.mapInArrow(search(phrases, text_too, cut and last), f"{schema}{'_text string, ' * text_too}"
                                "n_words long, spans array<int>, items array<string>")
+        done += 1
+        if not last and done % blocks_a_pass == 0:
+            rows.write.parquet(f"{folder}/{done}")
+            rows = docs.sparkSession.read.parquet(f"{folder}/{done}")
         phrases = following
     return rows.withColumnsRenamed(dict(zip(kept, keep or {})))
 
