@@ -3,14 +3,14 @@ a custom replayable line feed, and message topics."""
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ripplet.session import local_path, run_folder
+from ripplet.session import run_folder
 from ripplet.sinks.batch_table import BatchTable
 from ripplet.sources import feed, files, messages
 from ripplet.streaming import runner
@@ -55,25 +55,22 @@ class ArrivingLines:
 
 
 def feed_lines(spark: SparkSession, feed_path: str, run_id: str | None = None,
-               rows_per_partition: int = 100_000,
-               fail_once_at: int | None = None, max_restarts: int = 3) -> DataFrame:
-    """Read a line feed (see ``ripplet.sources.feed``) to its end into an idempotent table.
+               rows_per_partition: int = 100_000, max_restarts: int = 3,
+               source: type[DataSource] = feed.LineFeedSource) -> DataFrame:
+    """Read a line feed (see ``ripplet.sources.feed``) to its end into an idempotent table. ``source``
+    may be another data source with the same options and columns.
 
     When the feed fails, the query is started again from its checkpoint, up to
     ``max_restarts`` times; the offsets committed with the checkpoint make the restart resume
     exactly where the failed batch began.
     """
-    feed.register(spark)
+    spark.dataSource.register(source)
     folder = run_folder(spark, "custom_source_stream", run_id)
     out = BatchTable(f"{folder}/out")
     options = {"path": feed_path, "rows_per_partition": str(rows_per_partition)}
-    if fail_once_at is not None:
-        os.makedirs(local_path(folder), exist_ok=True)
-        options["fail_once_at"] = str(fail_once_at)
-        options["fail_marker"] = os.path.join(local_path(folder), "feed_failed_once")
     attempts = 0
     while True:
-        stream = spark.readStream.format("line_feed").options(**options).load()
+        stream = spark.readStream.format(source.name()).options(**options).load()
         try:
             runner.run_batches(stream, out, f"{folder}/checkpoint", trigger="default")
             break

@@ -12,19 +12,14 @@ data source whose stream reader
 
 A failed batch is planned again from the checkpoint with the same offset range, so after a
 restart every offset is read exactly once into an idempotent sink.
-
-For tests, ``fail_once_at`` makes the reader raise once (per ``fail_marker`` file) when it
-reaches that offset.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 # The reader also runs in the planner's own Python process, which may not have this package
@@ -48,8 +43,6 @@ class LineFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.rows_per_partition = int(options.get("rows_per_partition", "100000"))
-        self.fail_once_at = int(options["fail_once_at"]) if options.get("fail_once_at") else None
-        self.fail_marker = options.get("fail_marker")
 
     def initialOffset(self) -> dict:
         return {"offset": 0}
@@ -65,10 +58,6 @@ class LineFeedReader(DataSourceStreamReader):
     def read(self, partition: OffsetRange):
         import pyarrow.dataset as ds
 
-        if (self.fail_once_at is not None and partition.start <= self.fail_once_at < partition.end
-                and self.fail_marker and not os.path.exists(self.fail_marker)):
-            open(self.fail_marker, "w").close()
-            raise RuntimeError(f"feed interrupted at offset {self.fail_once_at}")
         feed = ds.dataset(self.path, format="parquet")
         cond = (ds.field("offset") >= partition.start) & (ds.field("offset") < partition.end)
         yield from feed.to_batches(columns=["offset", "value"], filter=cond)
@@ -87,7 +76,3 @@ class LineFeedSource(DataSource):
 
     def streamReader(self, schema) -> LineFeedReader:
         return LineFeedReader(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(LineFeedSource)

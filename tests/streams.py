@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplet.session import local_path, run_folder
+from ripplet.sources.feed import LineFeedReader, LineFeedSource
 
 
 def new_tables_folder(spark: SparkSession) -> str:
@@ -39,3 +40,23 @@ def add_frame_batches(spark: SparkSession, folder: str, name: str, df: DataFrame
     for rows in parts:
         if rows:
             add_batch(spark, folder, name, rows, df.schema)
+
+
+def failing_feed(offset: int, marker: str) -> type[LineFeedSource]:
+    """A line feed that breaks off once, at ``offset``; the file ``marker`` tells that it has."""
+    class FailingReader(LineFeedReader):
+        def read(self, partition):
+            if partition.start <= offset < partition.end and not os.path.exists(marker):
+                open(marker, "w").close()
+                raise RuntimeError(f"feed interrupted at offset {offset}")
+            yield from LineFeedReader.read(self, partition)
+
+    class FailingFeed(LineFeedSource):
+        @classmethod
+        def name(cls) -> str:
+            return "failing_line_feed"
+
+        def streamReader(self, schema) -> FailingReader:
+            return FailingReader(self.options)
+
+    return FailingFeed

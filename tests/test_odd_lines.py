@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ripplet.functions.text import digits_int, strict_int
 from ripplet.operators import records, udx
 from ripplet.plans import record_jobs, source_jobs
+from tests.streams import failing_feed
 
 
 def test_numbers_with_a_line_break_are_no_numbers(spark):
@@ -38,5 +39,6 @@ def test_user_function_keeps_large_numbers_beside_nulls(spark):
 def test_line_feed_gives_all_rows_after_a_failure(spark, tmp_path):
     spark.range(100).select(F.col("id").alias("offset"), F.col("id").cast("string").alias("value")
                             ).write.parquet(f"{tmp_path}/feed")
-    got = source_jobs.feed_lines(spark, f"{tmp_path}/feed", rows_per_partition=30, fail_once_at=45)
+    got = source_jobs.feed_lines(spark, f"{tmp_path}/feed", rows_per_partition=30, source=failing_feed(45, f"{tmp_path}/failed"))
+    assert (tmp_path / "failed").exists()
     assert got.count() == 100

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ripplet.plans import event_jobs, lookup_jobs, source_jobs, stream_words
 from ripplet.session import local_path, run_folder
 from tests.compare import assert_same, rows_of
-from tests.streams import add_batch, new_tables_folder
+from tests.streams import add_batch, new_tables_folder, failing_feed
 
 SMS = ("msg_id long, received_at timestamp, sent_at timestamp, sender string, "
        "province_id string, body string")
@@ -72,7 +72,7 @@ def test_line_feed_resumes_after_a_failure_without_gaps_or_repeats(spark):
     spark.range(0, 100).select(F.col("id").alias("offset"),
                                F.concat(F.lit("line "), F.col("id")).alias("value")
                                ).repartition(3).write.parquet(path)
-    got = rows_of(source_jobs.feed_lines(spark, path, rows_per_partition=10, fail_once_at=55))
+    got = rows_of(source_jobs.feed_lines(spark, path, rows_per_partition=10, source=failing_feed(55, f"{path}_failed")))
     assert sorted(got) == [(i, f"line {i}") for i in range(100)]
 
 
