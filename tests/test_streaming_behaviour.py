@@ -147,6 +147,17 @@ def test_arrival_joins_write_each_pair_in_the_batch_that_completes_it(spark):
     assert len({(r["batch_id"], r["click_id"]) for r in written.collect()}) == written.count() == 2
 
 
+def test_window_join_writes_less_than_all_pairs(spark):
+    folder, run = new_tables_folder(spark), run_id_of(spark)
+    # Made-up rows of one busy ad, all within a tick; one impression has no id.
+    add_batch(spark, folder, "ad_impressions", [(i or None, "x", at(i), at(i)) for i in range(50)], IMP)
+    add_batch(spark, folder, "ad_clicks", [(i, "x", at(i), at(i)) for i in range(40)], CLK)
+    got = rows_of(ad_jobs.ad_window_join(spark, folder, run))
+    assert len(got) == len(set(got)) == 50 * 40 * 7
+    assert {r[2] for r in got} == {None, *range(1, 50)}
+    assert spark.read.parquet(f"{run_folder(spark, 'ad_window_join', run)}/out").count() == 1
+
+
 def test_spam_free_messages_survive_a_restart(spark):
     folder, run = new_tables_folder(spark), run_id_of(spark)
     # Made-up messages and keywords.
