@@ -6,6 +6,9 @@ import pytest
 
 from ripplet.plans import record_jobs
 from ripplet.session import local_path, run_folder
+from ripplet.sinks.batch_table import BatchTable
+from ripplet.sources.files import stream_text_lines
+from ripplet.streaming import runner
 from tests.compare import assert_same, rows_of
 
 # Made-up record files: cut-off JSON, numbers as strings, padded and empty fields, extra fields.
@@ -83,6 +86,18 @@ def test_streamed_delimited_people(spark, root):
                         ("Rae", 12), ("Sal", None), ("", 7)])
 
 
+def test_streamed_files_are_batched_by_size(spark, tmp_path):
+    for i in range(12):  # made-up lines of 8 bytes
+        (tmp_path / f"{i}.txt").write_text(f"n{i:02};{i:03}\n")
+    for limit, batches in ((48, 2), (1 << 20, 1)):
+        out = BatchTable(f"{run_folder(spark, 'sized_batches')}/out")
+        runner.run_batches(stream_text_lines(spark, str(tmp_path), max_bytes_per_trigger=limit), out,
+                           run_folder(spark, "sized_batches"))
+        rows = out.read(spark).collect()
+        assert len({r["value"] for r in rows}) == len(rows) == 12
+        assert len({r["batch_id"] for r in rows}) == batches
+
+
 def test_ingest_all_formats_sets_invalid_lines_aside(spark, root):
     got = rows_of(record_jobs.people_ingest_all_formats(spark, root))
     j, t, n, c = "people/json/a.json", "people/typed/t.txt", "people/named/n.txt", "people/csv/c.csv"
