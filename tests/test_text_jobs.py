@@ -82,3 +82,21 @@ def test_spark_split_equals_the_python_rule_on_generated_lines(spark):
             assert [w for _, w in sorted(got.get(i, []))] == java_split(line), repr(line)
 
     check()
+
+
+def test_a_filtered_batch_is_free_at_once():
+    import gc
+    import weakref
+
+    import pyarrow as pa
+
+    from ripplet.operators.udx import contains_letter
+    texts = pa.array(["abc", "xyz", None, "A", ""])
+    batch = weakref.ref(texts)
+    gc.disable()  # so only texts without reference cycles are freed
+    try:
+        assert contains_letter("a")(texts).to_pylist() == [True, False, None, False, False]
+        del texts
+        assert batch() is None
+    finally:
+        gc.enable()
