@@ -27,6 +27,9 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+BATCH_ROWS = 10_000  # lines that a reader holds at a time
+
+
 @dataclass
 class OffsetRange(InputPartition):
     start: int
@@ -56,11 +59,21 @@ class LineFeedReader(DataSourceStreamReader):
         return [OffsetRange(s, min(s + step, hi)) for s in range(lo, hi, step)]
 
     def read(self, partition: OffsetRange):
+        import pyarrow as pa
         import pyarrow.dataset as ds
+        import pyarrow.parquet as pq
 
         feed = ds.dataset(self.path, format="parquet")
         cond = (ds.field("offset") >= partition.start) & (ds.field("offset") < partition.end)
-        yield from feed.to_batches(columns=["offset", "value"], filter=cond)
+        for part in feed.get_fragments():
+            groups = [group.id for group in part.subset(cond).row_groups]
+            if not groups:
+                continue
+            # Row groups grow with the feed, and a scan of the dataset would hold several whole ones.
+            with feed.filesystem.open_input_file(part.path) as source:
+                file = pq.ParquetFile(source, buffer_size=1 << 20, pre_buffer=False)
+                for batch in file.iter_batches(BATCH_ROWS, groups, ["offset", "value"], use_threads=False):
+                    yield from pa.Table.from_batches([batch]).filter(cond).select(["offset", "value"]).to_batches()
 
     def commit(self, end: dict) -> None:
         """Nothing to release: the feed keeps its lines."""

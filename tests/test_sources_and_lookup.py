@@ -76,6 +76,24 @@ def test_line_feed_resumes_after_a_failure_without_gaps_or_repeats(spark):
     assert sorted(got) == [(i, f"line {i}") for i in range(100)]
 
 
+def test_line_feed_reader_holds_a_small_part_of_a_row_group(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from ripplet.sources.feed import LineFeedReader, OffsetRange
+    n = 300_000
+    lines = [f"{i:0100d}" for i in range(n)]
+    pq.write_table(pa.table({"value": lines, "offset": range(n)}), tmp_path / "feed.parquet", row_group_size=n,
+                   use_dictionary=False)
+    before, most, got = pa.total_allocated_bytes(), 0, []
+    for batch in LineFeedReader({"path": str(tmp_path)}).read(OffsetRange(150_000, 250_000)):
+        most = max(most, pa.total_allocated_bytes() - before)
+        assert batch.schema.names == ["offset", "value"]
+        got += batch.column("offset").to_pylist()
+    assert got == list(range(150_000, 250_000))
+    assert most < 10 << 20  # the row group has 30 MB
+
+
 def test_new_text_files_only(spark):
     folder = local_path(run_folder(spark, "test_text_stream"))
     os.makedirs(folder)
