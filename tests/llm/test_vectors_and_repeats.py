@@ -114,3 +114,15 @@ def test_long_texts_are_parsed_in_pieces(spark):
 
 def test_repeated_text_of_nothing(spark):
     assert remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_text_keeps_no_shuffles_of_its_steps(spark):
+    def shuffles():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+
+    rows = spark.range(40).selectExpr("id AS doc_id", "repeat(sha2(string(id % 30), 256), 8) AS text")
+    before = shuffles()
+    found = remove_repeated_text(rows)
+    assert not shuffles() - before
+    assert found.where("size(removed) > 0").count() == 40
