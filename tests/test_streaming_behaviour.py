@@ -1,11 +1,13 @@
 """Streaming behaviour on small replays: batch boundaries, restarts, watermarks, state."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from ripplet.plans import ad_jobs, device_jobs, event_jobs, lateness_jobs, spam_jobs, stream_words
-from ripplet.session import run_folder
+from ripplet.session import local_path, run_folder
+from ripplet.sinks.batch_table import VersionedTable
 from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.streams import add_batch, add_frame_batches, new_tables_folder
 
@@ -113,6 +115,25 @@ def test_outer_joins_emit_unmatched_rows_once(spark):
     assert_same([(r[0], r[1]) for r in inner], [(1, 11), (1, 12)])
 
 
+def days_of_ads(spark) -> str:
+    """Made-up rows in three batches: ad y is clicked in time, but its click arrives two days late."""
+    folder, h = new_tables_folder(spark), 3600
+    for imps in ([(1, "x", 0), (2, "y", 0)], [(3, "x", 20 * h)], [(4, "x", 40 * h)]):
+        add_batch(spark, folder, "ad_impressions", [(i, ad, at(s), at(s)) for i, ad, s in imps], IMP)
+    for clks in ([(11, "x", 600), (12, None, 600)], [(13, "x", 20 * h)], [(14, "x", 40 * h), (15, "y", 30)]):
+        add_batch(spark, folder, "ad_clicks", [(i, ad, at(s), at(s)) for i, ad, s in clks], CLK)
+    return folder
+
+
+def test_impressions_wait_for_clicks_outside_memory_and_only_while_needed(spark):
+    folder, run = days_of_ads(spark), run_id_of(spark)
+    got = rows_of(ad_jobs.ad_impressions_with_clicks(spark, folder, run, max_files_per_trigger=1, finish=False))
+    assert_same([(r[0], r[3]) for r in got], [(1, 11), (2, None), (3, 13), (4, 14)])
+    job = run_folder(spark, "ad_impressions_with_clicks", run)
+    assert not os.path.exists(f"{local_path(job)}/checkpoint/state")  # a state store holds its rows in memory
+    assert sorted(r["id"] for r in VersionedTable(f"{job}/waiting").read(spark).collect()) == [4, 14]
+
+
 def test_window_join_repeats_pair_at_every_tick(spark):
     folder = new_tables_folder(spark)
     # One made-up impression at 50 s and one click at 1 s on the same ad.
