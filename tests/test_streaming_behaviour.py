@@ -134,6 +134,18 @@ def test_impressions_wait_for_clicks_outside_memory_and_only_while_needed(spark)
     assert sorted(r["id"] for r in VersionedTable(f"{job}/waiting").read(spark).collect()) == [4, 14]
 
 
+def test_clicks_wait_for_impressions_across_a_restart(spark):
+    folder, run = days_of_ads(spark), run_id_of(spark)
+    ad_jobs.ad_clicks_with_impressions(spark, folder, run, max_files_per_trigger=1, finish=False)
+    # Made-up rows: an impression for a click that waits, and a click that may still find one.
+    add_batch(spark, folder, "ad_impressions", [(5, "x", at(143_000), at(144_100))], IMP)
+    add_batch(spark, folder, "ad_clicks", [(16, "z", at(144_050), at(144_100))], CLK)
+    got = rows_of(ad_jobs.ad_clicks_with_impressions(spark, folder, run, finish=False))
+    assert_same([(r[0], r[3]) for r in got], [(11, 1), (12, None), (13, 3), (14, 4), (14, 5)])
+    job = run_folder(spark, "ad_clicks_with_impressions", run)
+    assert not os.path.exists(f"{local_path(job)}/checkpoint/state")
+
+
 def test_window_join_repeats_pair_at_every_tick(spark):
     folder = new_tables_folder(spark)
     # One made-up impression at 50 s and one click at 1 s on the same ad.
