@@ -35,6 +35,19 @@ def test_hot_ad_is_cut_into_time_buckets(spark, tables):
     assert "_bucket" in text
 
 
+def test_interval_join_checks_pairs_of_stored_rows_by_whole_numbers(spark):
+    from ripplet.streaming.joins import interval_join
+
+    def condition(rows) -> str:
+        rows = rows.selectExpr("'x' AS ad_id", "timestamp")
+        joined = interval_join(rows, rows, "ad_id", "timestamp", "timestamp", 0, 3600, "inner")
+        return joined._jdf.queryExecution().analyzed().toString()
+
+    assert "INTERVAL" not in condition(spark.sql("SELECT TIMESTAMP '2024-03-04 00:00:00' AS timestamp"))
+    # A stream join reads from the interval how long to keep its rows.
+    assert "INTERVAL" in condition(spark.readStream.format("rate").load())
+
+
 def test_progress_quarantine_holds_unparsable_lines(spark, odd_tables):
     from ripplet.session import run_folder
     run = "progress-quarantine-check"
