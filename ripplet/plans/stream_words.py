stateful_word_totals: only frequent words are cut into minutes

Symptom: the counts per word and minute, half as many rows as there are words, were computed and shuffled twice for every batch.
Evidence: over 0.06 GB of lines, 765 MB were shuffled and the job took 1,272 CPU seconds a GB; new totals were read off a window over all minutes of a word, and again for the numbering.
Fix: new totals are plain counts per word; a word is cut into minutes only if it has more than a tenth of a task's average share of rows. The lines are still read three times, for totals, slices and numbers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1355 -> 988 s, shuffle 6.42 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.04 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 638 -> 304 MB; at 6 GB of input CPU 6192 -> 4662 s, shuffle 32.56 -> 20.08 GB, spill 0.00 -> 0.00 GB, read 18.90 -> 18.84 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 1336 -> 1007 s, shuffle 6.42 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.04 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 304 MB.

@@ -340,8 +340,8 @@ def stateful_word_totals(spark: SparkSession, tables: str, run_id: str | None =
     """For every word occurrence, the word's running total so far, starting from seeded totals
     (hello = 1, world = 1 by default). Order within a batch: arrival time, msg_id, position.
 
-    Each batch starts from the totals that the batch before it left, and cuts a word's occurrences into minutes
-    of arrivals. So no task holds all occurrences of a frequent word.
+    Each batch starts from the totals that the batch before it left, and cuts a frequent word's occurrences into
+    minutes of arrivals. So no task holds all of them.
     """
     seed = {"hello": 1, "world": 1} if seed is None else seed
     folder = run_folder(spark, "stateful_word_totals", run_id)

@@ -17,6 +17,8 @@ from pyspark.sql.types import DataType, LongType, StructField, StructType, Times
 from ripplet.functions.time import MICROS_PER_SECOND, micros
 from ripplet.sinks.batch_table import VersionedTable
 
+BEFORE_ALL = -1 << 63  # a time in microseconds before any other
+
 
 class RunningTotals:
     """How often each key has occurred so far, starting from seeded totals."""
@@ -28,18 +30,35 @@ class RunningTotals:
 
     def number(self, rows: DataFrame, piece: str, order: list[str], batch_id: int) -> DataFrame:
         """``rows`` with ``total``: the occurrences of the row's key up to and including it. Rows count in the
-        order of ``order``; ``piece`` cuts each key's rows into consecutive slices for different tasks."""
-        spark, part = rows.sparkSession, [self.key, piece]
-        sizes = rows.groupBy(*part).agg(F.count("*").alias("_n"))
-        earlier = Window.partitionBy(self.key).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+        order of ``order``. The timestamp ``piece`` cuts the rows of busy keys into consecutive slices for different
+        tasks. Rows without a ``piece`` count first, but are not returned."""
+        spark = rows.sparkSession
         known = self.totals.read(spark, before=batch_id).withColumnRenamed("total", "_known")
-        reached = sizes.join(known, self.key, "left").join(self.seeds, self.key, "left").select(
-            *part, "_n", (F.coalesce(F.sum("_n").over(earlier), F.lit(0))
-                          + F.coalesce("_known", "seed", F.lit(0))).alias("_before"))
-        self.totals.write(reached.groupBy(self.key).agg(F.max(F.col("_before") + F.col("_n")).alias("total")), batch_id)
+
+        def with_start(keyed: DataFrame) -> DataFrame:
+            return keyed.join(known, self.key, "left").join(self.seeds, self.key, "left").withColumn(
+                "_start", F.coalesce("_known", "seed", F.lit(0)))
+
+        counts = with_start(rows.groupBy(self.key).agg(F.count("*").alias("_n")))
+        self.totals.write(counts.select(self.key, (F.col("_start") + F.col("_n")).alias("total")), batch_id)
+
+        part = [self.key, "_slice"]
+        in_slice = F.coalesce(F.when(F.col("_busy"), micros(piece)), F.lit(BEFORE_ALL))
+        busy = self._busy(with_start(self.totals.read(spark)).select(self.key, (F.col("total") - F.col("_start")).alias("_n")))
+        rows = rows.join(F.broadcast(busy), self.key, "left").withColumn("_slice", in_slice).drop("_busy")
+        sizes = rows.groupBy(*part).agg(F.count("*").alias("_n"))
+        earlier = Window.partitionBy(self.key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        reached = with_start(sizes).select(
+            *part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.col("_start")).alias("_before"))
         place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
-        return rows.withColumn("_place", place).join(reached, part).withColumn(
-            "total", F.col("_before") + F.col("_place")).drop("_place", "_before", "_n")
+        return rows.withColumn("_place", place).join(reached, part).where(F.col(piece).isNotNull()).withColumn(
+            "total", F.col("_before") + F.col("_place")).drop("_place", "_before", "_slice")
+
+    def _busy(self, counts: DataFrame) -> DataFrame:
+        """Keys with more than a tenth of the rows that a task gets on average: at most ten per shuffle partition."""
+        tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = counts.agg(F.sum("_n")).first()[0] or 0
+        return counts.where(F.col("_n") > rows / (10 * tasks)).select(self.key, F.lit(True).alias("_busy"))
 
 
 class TickedState:

@@ -2,14 +2,19 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from ripplet.plans import ad_jobs, device_jobs, event_jobs, lateness_jobs, spam_jobs, stream_words
 from ripplet.session import local_path, run_folder
 from ripplet.sinks.batch_table import VersionedTable
+from ripplet.streaming.keyed import RunningTotals
+from ripplet.streaming.ticks import with_tick
 from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.streams import add_batch, add_frame_batches, new_tables_folder
+from tests.test_plans import plan_of
 
 SMS = ("msg_id long, received_at timestamp, sent_at timestamp, sender string, "
        "province_id string, body string")
@@ -81,6 +86,27 @@ def test_stateful_totals_follow_seed_and_order(spark):
                       (2, 1, "x", 2), (2, 2, "hello", 4)])
 
 
+def test_running_totals_number_rare_and_busy_keys_alike(spark):
+    totals = RunningTotals(spark, run_folder(spark, "running_totals"), StructField("word", StringType()), {"often": 5})
+    written, write = [], totals.totals.write
+    totals.totals.write = lambda df, batch_id: (written.append(plan_of(df)), write(df, batch_id))
+    # Made-up rows: one word is in most of them, over several minutes; some come twice, lack a word or a time.
+    words = ["often"] * 300 + [f"rare {i % 150}" for i in range(200)] + [None] * 3
+    rows = [(word, None if i % 50 == 7 else at(i * 37 % 600), i // 2) for i, word in enumerate(words)]
+    reached, first = Counter({"often": 5}), dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+    for batch_id in range(2):
+        batch = spark.createDataFrame(rows, "word string, received_at timestamp, msg_id long")
+        got = rows_of(totals.number(with_tick(batch, "received_at", 60, "minute"), "minute", ["received_at", "msg_id"],
+                                    batch_id).select("msg_id", "word", "total"))
+        expected = []
+        for word, time, msg_id in sorted(rows, key=lambda r: (r[1] or first, r[2])):
+            reached[word] += 1
+            if word is not None and time is not None:
+                expected.append((msg_id, word, reached[word]))
+        assert_same(got, expected)
+    assert len(written) == 2 and not any("Window" in plan for plan in written)  # new totals need no order of rows
+
+
 def test_watermark_closes_windows_and_drops_late_rows(spark):
     folder = new_tables_folder(spark)
     # One made-up word per batch, sent at 12:02, 12:30, 12:03, 12:04 and 14:00.
