trailing_window_word_totals: counts are shuffled once, not three times over

Symptom: the job shuffled 12 times as much as it read.
Evidence: over 0.06 GB of lines, 738 MB were shuffled; 451 MB of it were counts of 10 seconds, copied to the three windows that they belong to before the shuffle.
Fix: counts are shuffled once, by word and span of time, and window functions add up each window after that; only counts near the end of a span are copied to the next one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 948 -> 760 s, shuffle 6.19 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1141 -> 906 MB; at 6 GB of input CPU 4217 -> 3136 s, shuffle 22.66 -> 13.53 GB, spill 17.49 -> 7.58 GB, read 4.42 -> 4.42 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 1577 -> 1275 MB; with hot keys, at 1 GB of input CPU 896 -> 680 s, shuffle 6.19 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1141 -> 906 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from ripplet.functions.time import MICROS_PER_SECOND, micros, tick_end
 from ripplet.operators import words
 from ripplet.operators.running import running_total
 from ripplet.session import run_folder
@@ -124,14 +125,15 @@ def dropped_word_total(spark: SparkSession, tables: str, run_id: str | None = No
 # Per-tick counts that reset every tick.
 
 def _per_batch_partials(spark: SparkSession, tables: str, job: str, partial: Callable,
-                        keys: list[str], run_id: str | None, max_files_per_trigger: int | None
-                        ) -> DataFrame:
+                        keys: list[str], run_id: str | None, max_files_per_trigger: int | None,
+                        arrange: Callable[[DataFrame], DataFrame] = lambda partials: partials) -> DataFrame:
+    """The sums per ``keys`` of what ``partial`` counts in each batch, after ``arrange`` has dealt out the counts."""
     folder = run_folder(spark, job, run_id)
     table = BatchTable(f"{folder}/partials")
     stream = _stream(spark, tables, max_files_per_trigger)
     runner.run_batches(stream, lambda df, bid: table.write(partial(df), bid),
                        f"{folder}/checkpoint")
-    return ticks.sum_partials(table.rows(spark), keys, ["total"])
+    return ticks.sum_partials(arrange(table.rows(spark)), keys, ["total"])
 
 
 def tick_word_count(spark: SparkSession, tables: str, run_id: str | None = None,
@@ -175,17 +177,32 @@ def trailing_window_word_totals(spark: SparkSession, tables: str, run_id: str |
                                 slide_seconds: int = 10, slides: int = 3) -> DataFrame:
     """Every 10 s of arrival time, word totals over the trailing 30 s (windows by end).
 
-    Words are counted once per 10 s; a window adds up the counts of its ``slides``.
+    Words are counted once per 10 s; a window adds up the counts of its ``slides``. The counts are dealt out by word
+    and span of time, so that all windows that end in a span are added up where its counts are.
     """
+    step, span_seconds = slide_seconds * MICROS_PER_SECOND, 100 * slides * slide_seconds
+
     def partial(batch: DataFrame) -> DataFrame:
         lines = ticks.with_tick(batch, "received_at", slide_seconds)
         return words.count_by(words.word_occurrences(lines, keep=["tick_end"]), "tick_end", "word")
-    counts = _per_batch_partials(spark, tables, "trailing_window_word_totals", partial,
-                                 ["tick_end", "word"], run_id, max_files_per_trigger)
-    step = F.expr(f"INTERVAL {slide_seconds} SECONDS")
-    ends = F.sequence(F.col("tick_end"), F.col("tick_end") + step * (slides - 1), step)
-    return ticks.sum_partials(counts.select(F.explode(ends).alias("window_end"), "word", "total"),
-                              ["window_end", "word"], ["total"])
+
+    def by_span(counts: DataFrame) -> DataFrame:
+        tick = micros("tick_end")
+        # The last windows with these words may end in the next span.
+        spans = F.array_distinct(F.array(*[tick_end(F.timestamp_micros(end), span_seconds)
+                                           for end in (tick, tick + (slides - 1) * step)]))
+        return counts.where("tick_end IS NOT NULL").withColumn("span", F.explode(spans)).repartition("span", "word")
+
+    counts = _per_batch_partials(spark, tables, "trailing_window_word_totals", partial, ["span", "word", "tick_end"],
+                                 run_id, max_files_per_trigger, by_span).withColumn("tick", micros("tick_end"))
+    by_tick = Window.partitionBy("span", "word").orderBy("tick")
+    sums = {f"total_{i}": F.sum("total").over(by_tick.rangeBetween((i + 1 - slides) * step, 0)) for i in range(slides)}
+    ends = [c for i in range(slides) for c in (F.col("tick") + i * step, F.col(f"total_{i}"))]
+    # Each window comes from the last tick in it that has the word: the one whose next tick is after the window's end.
+    windows = counts.withColumns({"next_tick": F.lead("tick").over(by_tick), **sums}).select(
+        "span", "word", "next_tick", F.stack(F.lit(slides), *ends).alias("end", "total")).where(
+        "next_tick IS NULL OR end < next_tick").withColumn("window_end", F.timestamp_micros("end"))
+    return windows.where(tick_end("window_end", span_seconds) == F.col("span")).select("window_end", "word", "total")
 
 
 def hourly_word_state_snapshot(spark: SparkSession, tables: str, run_id: str | None = None,

@@ -107,6 +107,21 @@ def test_running_totals_number_rare_and_busy_keys_alike(spark):
     assert len(written) == 2 and not any("Window" in plan for plan in written)  # new totals need no order of rows
 
 
+def test_trailing_windows_add_up_after_one_shuffle(spark):
+    folder = new_tables_folder(spark)
+    # Made-up words at these seconds, in two batches; windows that end after 600 s are added up apart from earlier ones.
+    batches = [{"x": [1, 1, 12, 55, 575, 589, 590, 611], "y": [599.9]}, {"x": [5, 595, 600], "y": [580, 619]}]
+    expected = Counter()
+    for found in batches:
+        add_batch(spark, folder, "sms_lines", [sms(i, s, word) for word in found for i, s in enumerate(found[word])]
+                  + [(99, None, None, "s", "1", "no time")], SMS)
+        expected.update((at((s // 10 + i) * 10).replace(tzinfo=None), word)
+                        for word in found for s in found[word] for i in (1, 2, 3))
+    windows = stream_words.trailing_window_word_totals(spark, folder, max_files_per_trigger=1)
+    assert plan_of(windows).count("Exchange ") == 1
+    assert_same(rows_of(windows), [(*window, total) for window, total in expected.items()])
+
+
 def test_watermark_closes_windows_and_drops_late_rows(spark):
     folder = new_tables_folder(spark)
     # One made-up word per batch, sent at 12:02, 12:30, 12:03, 12:04 and 14:00.
