blacklist_word_count_restartable: only ticks in several batches are added up again

Symptom: tasks that count words per tick hold more than fits their memory and spill to disk.
Evidence: with a 1 GB heap for 6 tasks and 0.06 GB of lines, 803 MB spilled (event log): 445 MB of it when counts that were already final were grouped again, the rest while a batch was counted beside its cached lines and words.
Fix: counts of a tick that lies in one batch are returned as they are, and the log adds up lines, so that a batch caches nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 636 s, shuffle 4.36 -> 2.04 GB, spill 1.21 -> 1.20 GB, read 4.54 -> 2.67 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 834 -> 872 MB; at 6 GB of input CPU 4720 -> 2722 s, shuffle 20.11 -> 11.93 GB, spill 17.41 -> 9.97 GB, read 22.80 -> 13.44 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 1409 -> 1510 MB; with hot keys, at 1 GB of input CPU 1056 -> 722 s, shuffle 4.36 -> 2.03 GB, spill 1.21 -> 1.20 GB, read 4.54 -> 2.67 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 834 -> 872 MB.

@@ -29,6 +29,7 @@ from ripplet.streaming import runner, ticks
 from ripplet.streaming.keyed import RunningTotals
 
 LINES = "sms_lines"
+MOST_CUT_TICKS = 100_000  # ticks in several batches that are told apart from the others; with more, all are added up
 
 
 def _stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -61,26 +62,18 @@ class BlacklistWordCount:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         blacklist = words.blacklist_table(spark, self.blacklist_words)
-        # The batch feeds two outputs; keep its lines so the source is read once.
         lines = ticks.with_tick(batch.select("received_at", "body"), "received_at",
-                                self.tick_seconds).select("tick_end", "body").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        per_word = words.count_by(words.word_occurrences(lines, keep=["tick_end"]),
-                                  "tick_end", "word").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.counts_table.write(words.drop_blacklisted(per_word, blacklist), batch_id)
-            marked = per_word.join(F.broadcast(blacklist.withColumn("_listed", F.lit(True))),
-                                   "word", "left")
-            word_sums = marked.groupBy("tick_end").agg(
-                F.sum("total").alias("words"),
-                F.sum(F.when(F.col("_listed"), F.col("total")).otherwise(0)).alias("dropped"))
-            line_counts = words.count_by(lines, "tick_end", name="lines")
-            summary = (line_counts.join(word_sums, "tick_end", "left")
-                       .fillna({"words": 0, "dropped": 0}))
-            self.log_table.write(summary, batch_id)
-        finally:
-            per_word.unpersist()
-            lines.unpersist()
+                                self.tick_seconds).select("tick_end", "body")
+        # The log needs numbers of words only, so it adds up lines instead of keeping the counts of all words. It is
+        # written first, since it tells which ticks have counts from several batches.
+        found = F.when(F.col("tick_end").isNotNull(), words.split_words("body"))
+        listed = F.filter(found, lambda word: word.isin(*self.blacklist_words))
+        self.log_table.write(lines.groupBy("tick_end").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum(F.array_size(found)), F.lit(0)).alias("words"),
+            F.coalesce(F.sum(F.array_size(listed)), F.lit(0)).alias("dropped")), batch_id)
+        per_word = words.count_by(words.word_occurrences(lines, keep=["tick_end"]), "tick_end", "word")
+        self.counts_table.write(words.drop_blacklisted(per_word, blacklist), batch_id)
 
     def run(self, trigger: str = "available_now") -> BlacklistWordCount:
         stream = _stream(self.spark, self.tables, self.max_files_per_trigger)
@@ -88,9 +81,19 @@ class BlacklistWordCount:
         return self
 
     def counts(self) -> DataFrame:
-        """``(tick_end, word, total)`` for every tick and kept word."""
-        parts = self.counts_table.rows(self.spark)
-        return ticks.sum_partials(parts, ["tick_end", "word"], ["total"])
+        """``(tick_end, word, total)`` for every tick and kept word.
+
+        Only ticks that lie in several batches have counts to add up, usually those in which a batch ended.
+        """
+        parts, keys = self.counts_table.rows(self.spark), ["tick_end", "word"]
+        cut = self.log_table.rows(self.spark).where("tick_end IS NOT NULL").groupBy("tick_end").agg(
+            F.count(F.lit(1)).alias("batches")).where("batches > 1").select("tick_end", F.lit(True).alias("cut"))
+        if cut.count() > MOST_CUT_TICKS:
+            return ticks.sum_partials(parts, keys, ["total"])
+        marked = parts.join(F.broadcast(cut), "tick_end", "left").withColumn(
+            "cut", F.col("cut").isNotNull() | F.col("tick_end").isNull())
+        return marked.where(~F.col("cut")).select(*keys, "total").unionByName(
+            ticks.sum_partials(marked.where("cut"), keys, ["total"]))
 
     def tick_log(self) -> DataFrame:
         """One row per tick from the first to the last, empty ticks included:

@@ -54,6 +54,24 @@ def test_blacklist_word_count_resumes_without_doubling(spark):
     assert [r[1:] for r in log] == [(2, 2), (0, 2), (0, 2), (1, 3)]  # empty ticks logged
 
 
+def test_blacklist_word_count_adds_up_only_ticks_in_several_batches(spark, monkeypatch):
+    folder = new_tables_folder(spark)
+    # Made-up lines: the second batch continues the tick that ends at 2 s, and both have a line without a time.
+    add_batch(spark, folder, "sms_lines", [sms(1, 0.5, "x a x"), sms(2, 1.2, "x y"), sms(3, 1.3, "b"),
+                                           (4, None, None, "s", "1", "x c")], SMS)
+    add_batch(spark, folder, "sms_lines", [sms(5, 1.9, "x  "), sms(5, 1.9, "x  "), sms(6, 3.5, " y"), sms(7, 3.6, "  "),
+                                           (8, None, None, "s", "1", "x")], SMS)
+    job = stream_words.BlacklistWordCount(spark, folder, max_files_per_trigger=1).run()
+    one, two, four = (at(second).replace(tzinfo=None) for second in (1, 2, 4))
+    expected = [(one, "x", 2), (two, "x", 3), (two, "y", 1), (four, "", 1), (four, "y", 1), (None, "x", 2)]
+    assert_same(rows_of(job.counts()), expected)
+    assert [r[1:] for r in rows_of(job.tick_log().orderBy("tick_end"))] == [
+        (1, 3, 2, 1, 1), (4, 5, 4, 1, 2), (0, 0, 0, 0, 2), (2, 2, 2, 0, 2)]
+    assert "Union" in plan_of(job.counts())
+    monkeypatch.setattr(stream_words, "MOST_CUT_TICKS", 0)
+    assert_same(rows_of(job.counts()), expected)
+
+
 def test_stream_jobs_do_not_depend_on_batch_cuts(spark, odd_tables):
     folder = new_tables_folder(spark)
     table = spark.read.parquet(f"{odd_tables}/sms_lines.parquet")
